@@ -3,21 +3,27 @@ expressions, so they stay inside whole-stage code generation."""
 
 from tradelake.functions.text import UNICODE_WHITE_SPACE, quote_name, strip_white_space, trim_spaces
 from tradelake.functions.time import (
+    EPOCH_DECIMAL,
     EPOCH_SECONDS_MAX,
     EPOCH_SECONDS_MIN,
     epoch_micros_to_seconds,
     epoch_or_text_time,
+    epoch_seconds_time,
     iso_date_time_text,
+    trade_time,
 )
 
 __all__ = [
+    "EPOCH_DECIMAL",
     "EPOCH_SECONDS_MAX",
     "EPOCH_SECONDS_MIN",
     "UNICODE_WHITE_SPACE",
     "epoch_micros_to_seconds",
     "epoch_or_text_time",
+    "epoch_seconds_time",
     "iso_date_time_text",
     "quote_name",
     "strip_white_space",
+    "trade_time",
     "trim_spaces",
 ]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: 0001-01-01T00:00:00Z and 10000-01-01T00:00:00Z as epoch seconds; valid
 #: trade times lie in [EPOCH_SECONDS_MIN, EPOCH_SECONDS_MAX).
@@ -33,8 +34,10 @@ ISO_DATE_TIME = (
 )
 ISO_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-# Enough integer digits for any epoch in range, six for the microseconds.
-_EPOCH_DECIMAL = "decimal(38,6)"
+#: Exact epoch seconds: enough integer digits for any epoch, six for the
+#: microseconds. The JSON parser reads a number into it without passing
+#: through a double, rounding half-up at the sixth decimal.
+EPOCH_DECIMAL = T.DecimalType(38, 6)
 
 
 def iso_date_time_text(text: Column) -> Column:
@@ -47,14 +50,30 @@ def iso_date_time_text(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
+def epoch_seconds_time(seconds: Column) -> Column:
+    """Exact decimal epoch seconds as a timestamp; NULL outside years 1 to 9999."""
+    in_range = (seconds >= F.lit(EPOCH_SECONDS_MIN)) & (seconds < F.lit(EPOCH_SECONDS_MAX))
+    return F.when(in_range, F.timestamp_seconds(seconds))
+
+
 def epoch_or_text_time(text: Column) -> Column:
-    """The trade time held in ``text`` (the field's JSON text) as a timestamp."""
+    """The trade time held in ``text`` (the field's text) as a timestamp."""
     # Plain or scientific decimal notation; anything else casts to NULL.
-    seconds = text.try_cast(_EPOCH_DECIMAL)
-    in_range = (seconds >= F.lit(EPOCH_SECONDS_MIN)) & (seconds < F.lit(EPOCH_SECONDS_MAX))
-    return (
-        F.when(seconds.isNotNull(), F.when(in_range, F.timestamp_seconds(seconds)))
-        .otherwise(iso_date_time_text(text))
+    seconds = text.try_cast(EPOCH_DECIMAL)
+    return F.when(seconds.isNotNull(), epoch_seconds_time(seconds)).otherwise(
+        iso_date_time_text(text)
+    )
+
+
+def trade_time(seconds: Column, text: Column) -> Column:
+    """The trade time from the field read as exact seconds, else from its text.
+
+    ``seconds`` is the field parsed as ``EPOCH_DECIMAL`` (NULL unless it was
+    a number or numeric text); ``text`` is the field's text, which is only
+    needed, and best only computed, where ``seconds`` is NULL.
+    """
+    return F.when(seconds.isNotNull(), epoch_seconds_time(seconds)).otherwise(
+        epoch_or_text_time(text)
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.functions.text import quote_name
-from tradelake.functions.time import epoch_micros_to_seconds, epoch_or_text_time
+from tradelake.functions.time import EPOCH_DECIMAL, epoch_micros_to_seconds, trade_time
 from tradelake.schemas import TRADE
 
 #: ``epoch_or_text`` accepts epoch numbers, numeric text and ISO date-time
@@ -32,6 +32,7 @@ from tradelake.schemas import TRADE
 TIME_MODES = ("epoch_or_text", "native")
 
 _PAYLOAD = "__payload"
+_TEXT = "__text"
 
 
 def _wire_schema(schema: T.StructType, time_mode: str) -> T.StructType:
@@ -41,7 +42,7 @@ def _wire_schema(schema: T.StructType, time_mode: str) -> T.StructType:
         return schema
     return T.StructType(
         [
-            T.StructField(f.name, T.StringType(), f.nullable)
+            T.StructField(f.name, EPOCH_DECIMAL, f.nullable)
             if isinstance(f.dataType, T.TimestampType)
             else f
             for f in schema.fields
@@ -49,6 +50,32 @@ def _wire_schema(schema: T.StructType, time_mode: str) -> T.StructType:
     )
 
 
+def _field_text(text, name: str):
+    """One payload field as text, from a one-field parse of the payload."""
+    schema = T.StructType([T.StructField(name, T.StringType())])
+    return F.from_json(text, schema, {"timeZone": "UTC"}).getField(name)
+
+
+def _time_text_name(name: str) -> str:
+    return f"__{name}_text"
+
+
+def _with_time_text(df: DataFrame, text: str, seconds: dict[str, object]) -> DataFrame:
+    """Add the text of each time field, parsed only where it did not read as a number.
+
+    The text sits in its own projection: the conversion refers to it several
+    times, and a column reference keeps the parse from being repeated (and
+    keeps it to the records that need it: ISO text, junk and NULL).
+    """
+    return df.select(
+        "*",
+        *[
+            F.when(sec.isNull(), _field_text(F.col(text), name)).alias(_time_text_name(name))
+            for name, sec in seconds.items()
+        ],
+    )
+
+
 def parse_payload(value, schema: T.StructType = TRADE, time_mode: str = "epoch_or_text"):
     """The ``from_json`` struct of a payload column (binary or text)."""
     text = value.cast("string")
@@ -69,19 +96,28 @@ def decode_messages(
     ``keep`` names envelope columns to carry before the payload fields;
     ``key`` is read as UTF-8 text. Nothing is trimmed or rounded here.
     """
+    value = F.col(quote_name(value_col))
     parsed = df.select(
         *[F.col(quote_name(c)) for c in keep],
-        parse_payload(F.col(quote_name(value_col)), schema, time_mode).alias(_PAYLOAD),
+        value.cast("string").alias(_TEXT),
+        parse_payload(value, schema, time_mode).alias(_PAYLOAD),
     )
     payload = F.col(_PAYLOAD)
+    times = [
+        f.name
+        for f in schema.fields
+        if isinstance(f.dataType, T.TimestampType) and time_mode == "epoch_or_text"
+    ]
+    if times:
+        parsed = _with_time_text(parsed, _TEXT, {n: payload.getField(n) for n in times})
     out = [
         F.col(quote_name(c)).cast("string").alias(c) if c == "key" else F.col(quote_name(c))
         for c in keep
     ]
     for f in schema.fields:
         field = payload.getField(f.name)
-        if isinstance(f.dataType, T.TimestampType) and time_mode == "epoch_or_text":
-            field = epoch_or_text_time(field)
+        if f.name in times:
+            field = trade_time(field, F.col(_time_text_name(f.name)))
         out.append(field.alias(f.name))
     return parsed.select(*out)
 
@@ -127,18 +163,22 @@ def read_trade_times(
     ``trade_time`` is the default reading (epoch numbers, numeric text and
     ISO date-time text); ``trade_time_native`` is the JSON parser's own
     timestamp reading, under which fractional epoch seconds are NULL. The
-    native reading must see whether the field was a JSON number or a string,
-    which its text alone does not tell, so the payload is parsed once per
-    reading with a one-field schema.
+    native reading depends on whether the field was a JSON number or a
+    string, which its text alone does not tell, so it has its own parse.
     """
-    text_schema = T.StructType([T.StructField(time_field, T.StringType())])
+    seconds_schema = T.StructType([T.StructField(time_field, EPOCH_DECIMAL)])
     native_schema = T.StructType([T.StructField(time_field, T.TimestampType())])
-    payload = F.col(quote_name(value_col)).cast("string")
     opts = {"timeZone": "UTC"}
-    return df.select(
+    text = F.col(quote_name(value_col)).cast("string")
+    staged = df.select(
+        *[F.col(quote_name(c)) for c in keep],
+        text.alias(_TEXT),
+        F.from_json(text, seconds_schema, opts).getField(time_field).alias("__seconds"),
+        F.from_json(text, native_schema, opts).getField(time_field).alias("trade_time_native"),
+    )
+    staged = _with_time_text(staged, _TEXT, {time_field: F.col("__seconds")})
+    return staged.select(
         *[F.col(quote_name(c)) for c in keep],
-        epoch_or_text_time(F.from_json(payload, text_schema, opts).getField(time_field)).alias(
-            "trade_time"
-        ),
-        F.from_json(payload, native_schema, opts).getField(time_field).alias("trade_time_native"),
+        trade_time(F.col("__seconds"), F.col(_time_text_name(time_field))).alias("trade_time"),
+        "trade_time_native",
     )
