@@ -40,12 +40,10 @@ def _uniform(seed: int, field: str, seq: Column, lo: float, hi: float) -> Column
 
 
 def _indexed_list(domains: DataFrame, name: str) -> DataFrame:
-    """One value list, numbered 0..n-1 by its stated position."""
-    order = Window.partitionBy("list_name").orderBy("position")
+    """One value list, numbered 0..n-1 in the order of its stated positions."""
+    order = Window.partitionBy("list_name").orderBy("position", "value")
     return (
         domains.filter(F.col("list_name") == F.lit(name))
-        .select("list_name", "position", "value")
-        .dropDuplicates(["list_name", "position"])
         .select(
             (F.row_number().over(order) - 1).alias(f"__{name}_pos"),
             F.col("value").alias(name),
