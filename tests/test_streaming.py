@@ -113,9 +113,16 @@ def test_gold_replay(spark, work, replay_safe, extra):
                maxFilesPerTrigger="1").awaitTermination()
     got = read_table(spark, target, TRADE)
     expected = read_layer(spark, silver, TRADE)
-    batch_rows = spark.read.parquet(silver).count() // 4
-    assert got.count() == expected.count() + extra * batch_rows
     assert expected.exceptAll(got).count() == 0
+    doubled = got.exceptAll(expected)
+    if extra == 0:
+        assert doubled.count() == 0
+    else:
+        # One micro-batch (one silver file) is written twice, nothing else.
+        file_sizes = {r[1] for r in spark.read.parquet(silver)
+                      .groupBy(F.input_file_name()).count().collect()}
+        assert doubled.count() in file_sizes
+        assert doubled.exceptAll(expected).count() == 0
 
 
 def test_gold_keeps_existing_rows_and_drops_key(spark, work):
