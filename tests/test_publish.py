@@ -55,3 +55,27 @@ def test_connector_options():
     pq = write_spec(parquet_target("/data/gold"))
     assert pq.mode == "overwrite" and pq.options == {"partitionOverwriteMode": "dynamic"}
     assert write_spec(parquet_target("/data/gold", replay_safe=False)).mode == "append"
+
+
+def test_stand_in_feed_refines_to_one_trade_per_tick(spark, sf001, work):
+    from tradelake import refine
+    from tradelake.operators.synth import synthesize_trades
+    from tradelake.schemas import TRADE
+
+    ticks = spark.read.parquet(f"{sf001}/tick_feed.parquet")
+    domains = spark.read.parquet(f"{sf001}/domain_values.parquet")
+    trades = synthesize_trades(ticks, domains, seed=3)
+    topic = FileTopic(f"{work}/feed")
+    publish(trades, topic, fields=TRADE.fieldNames(), order_by="timestamp")
+    records = spark.read.schema(ENVELOPE).parquet(topic.path)
+    refined = refine(records)
+    assert refined.count() == ticks.count()
+    # The refine rounds price; every other field comes back as synthesized.
+    expected = trades.withColumn("price", F.round("price", 2)).select(
+        F.col("symbol").alias("key"), *[F.col(c).cast(TRADE[c].dataType).alias(c) for c in TRADE.fieldNames()])
+    assert refined.exceptAll(expected).count() == 0 and expected.exceptAll(refined).count() == 0
+    # Per key, offsets follow tick time.
+    w = Window.partitionBy("key").orderBy("offset")
+    ordered = records.select("key", "offset", F.get_json_object(F.col("value").cast("string"), "$.timestamp")
+                             .cast("decimal(20,6)").alias("t"))
+    assert ordered.withColumn("prev", F.lag("t").over(w)).filter("prev > t").count() == 0

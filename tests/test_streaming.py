@@ -147,3 +147,13 @@ def test_empty_start_then_records_flow(spark, work):
     run_layers(spark, topic, paths, target, trigger=AVAILABLE_NOW)
     assert _multiset_equal(read_table(spark, target, TRADE),
                            refine(late).select(*TRADE.fieldNames()))
+
+
+def test_declared_column_missing_from_files_reads_as_null(spark, work):
+    from tradelake.schemas import ENVELOPE_TEXT
+
+    _records(spark, 4).drop("timestampType").write.parquet(f"{work}/bronze")
+    out = read_layer(spark, f"{work}/bronze", ENVELOPE_TEXT)
+    assert out.columns == ENVELOPE_TEXT.fieldNames()
+    assert out.filter(F.col("timestampType").isNotNull()).count() == 0
+    assert out.filter(F.col("key") == " V").count() == 4
