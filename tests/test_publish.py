@@ -79,3 +79,19 @@ def test_stand_in_feed_refines_to_one_trade_per_tick(spark, sf001, work):
     ordered = records.select("key", "offset", F.get_json_object(F.col("value").cast("string"), "$.timestamp")
                              .cast("decimal(20,6)").alias("t"))
     assert ordered.withColumn("prev", F.lag("t").over(w)).filter("prev > t").count() == 0
+
+
+def test_kafka_layout_keeps_a_key_on_one_task_in_order(spark):
+    from tradelake.sinks.publish import _records, kafka_records
+
+    df = spark.createDataFrame([("V", 2.0), ("V", 1.0), ("A", 3.0), ("V", 0.5)],
+                               "symbol string, timestamp double")
+    laid = kafka_records(_records(df, "symbol", None, "timestamp"), ordered=True)
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" in plan and "Sort [key" in plan
+    per_task = laid.select("key", F.spark_partition_id().alias("task"),
+                           F.get_json_object(F.col("value").cast("string"), "$.timestamp")
+                           .cast("double").alias("t")).collect()
+    v_rows = [r for r in per_task if r.key == bytearray(b"V")]
+    assert len({r.task for r in v_rows}) == 1
+    assert [r.t for r in v_rows] == sorted(r.t for r in v_rows)

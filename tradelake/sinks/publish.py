@@ -44,6 +44,17 @@ def key_partition(key, partitions: int):
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def kafka_records(records: DataFrame, *, ordered: bool) -> DataFrame:
+    """Records laid out for Spark's Kafka sink.
+
+    Ordered: hash-partitioned by key and sorted by key and order within each
+    task, so each key is sent by one task, in order.
+    """
+    if ordered:
+        records = records.repartition(F.col("key")).sortWithinPartitions("key", _ORDER)
+    return records.select("key", "value")
+
+
 def _records(df: DataFrame, key_col: str, fields: Sequence[str] | None, order_by: str | None):
     keep = [_ORDER] if order_by else []
     source = df.withColumn(_ORDER, F.col(order_by)) if order_by else df
@@ -69,10 +80,8 @@ def publish(
     """
     records = _records(df, key_col, fields, order_by)
     if isinstance(topic, KafkaTopic):
-        if order_by:
-            records = records.repartition(F.col("key")).sortWithinPartitions("key", _ORDER)
         (
-            records.select("key", "value")
+            kafka_records(records, ordered=bool(order_by))
             .write.format("kafka")
             .options(**kafka_sink_options(topic))
             .save()
