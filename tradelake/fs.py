@@ -35,11 +35,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def any_visible(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has an entry not hidden by a leading ``_`` or ``.``.
+
+    The listing is read lazily and stops at the first such entry, so a layer
+    with millions of files costs one listing page, not a full listing.
+    """
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return False
+    entries = fs.listStatusIterator(p)
+    while entries.hasNext():
+        name = str(entries.next().getPath().getName())
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds anything other than hidden or marker entries."""
-    return any(not n.startswith(("_", ".")) for n in list_names(spark, path)) or exists(
-        spark, f"{path.rstrip('/')}/_spark_metadata"
-    )
+    """Whether ``path`` holds data files or a streaming sink's commit log."""
+    return exists(spark, f"{path.rstrip('/')}/_spark_metadata") or any_visible(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -76,7 +76,7 @@ def synthesize_trades(
     )
     for name in LIST_FIELDS:
         values = _indexed_list(domains, name)
-        size = values.select(F.count("*")).scalar()
+        size = domains.filter(F.col("list_name") == F.lit(name)).select(F.count("*")).scalar()
         out = out.withColumn(f"__{name}_pos", F.pmod(F.col(f"__{name}_draw"), size)).join(
             values, f"__{name}_pos", "left"
         )

@@ -46,10 +46,11 @@ def checkpoint_started(spark, checkpoint: str) -> bool:
 
 def sink_has_batches(spark, path: str) -> bool:
     """Whether a file-sink directory holds committed batches or data files."""
+    # The sink's log is small: one file per batch, compacted every few batches.
     log = f"{path.rstrip('/')}/_spark_metadata"
     if any(not n.startswith(".") for n in fs.list_names(spark, log)):
         return True
-    return any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path))
+    return fs.any_visible(spark, path)
 
 
 def guard_checkpoint(spark, path: str, checkpoint: str) -> None:
