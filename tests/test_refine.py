@@ -12,7 +12,8 @@ from tradelake.schemas import SILVER
 
 FIELDS = SILVER.fieldNames()[1:]
 
-# (payload, expected non-NULL trade fields), the same in both time modes.
+# Made-up payloads for the test, many deliberately broken, with the expected
+# non-NULL trade fields; the same in both time modes.
 CASES = [
     ('{"price": 40.125}', {"price": 40.13}),
     ('{"price": 128.015}', {"price": 128.02}),

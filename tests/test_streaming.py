@@ -22,6 +22,7 @@ from tradelake.streaming.layers import (
 
 
 def _records(spark, n, start=0):
+    # Made-up trade records for the test.
     payloads = ['{"id": %d, "symbol": " V ", "price": 1.005, "timestamp": %d.5}' % (i, 1772409600 + i)
                 for i in range(start, start + n)]
     df = envelopes(spark, payloads, keys=[" V"] * n)

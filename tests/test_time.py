@@ -6,7 +6,8 @@ from tests.helpers import envelopes
 from tradelake import refine
 from tradelake.operators.messages import read_trade_times
 
-# (JSON value of the timestamp field, native reading, default reading); times are UTC.
+# Made-up trade-time values for the test: (JSON value of the timestamp field,
+# native reading, default reading); times are UTC.
 TIME_CASES = [
     ("1778757787.123456", None, "2026-05-14 11:23:07.123456"),
     ("1778757787.0", None, "2026-05-14 11:23:07"),
