@@ -158,3 +158,11 @@ def test_declared_column_missing_from_files_reads_as_null(spark, work):
     assert out.columns == ENVELOPE_TEXT.fieldNames()
     assert out.filter(F.col("timestampType").isNotNull()).count() == 0
     assert out.filter(F.col("key") == " V").count() == 4
+
+
+def test_wait_for_path(spark, work):
+    from tradelake.streaming.layers import wait_for_path
+
+    wait_for_path(spark, work, timeout=1)
+    with pytest.raises(TimeoutError):
+        wait_for_path(spark, f"{work}/not-yet", timeout=0.2, poll=0.05)
