@@ -31,10 +31,10 @@ def test_round_twice_equals_once(spark, sf001):
 
 
 def test_trim_only_spaces(spark):
-    rows = [("  a b  ", 1), ("\tx\n", 2), (" y ", 3), ("   ", 4), (None, 5)]
+    rows = [("  a b  ", 1), ("\tx\n", 2), ("\u00a0y ", 3), ("   ", 4), (None, 5)]
     df = spark.createDataFrame(rows, "s string, n int")
     out = [r.s for r in trim_strings(df).orderBy("n").collect()]
-    assert out == ["a b", "\tx\n", " y", "", None]
+    assert out == ["a b", "\tx\n", "\u00a0y", "", None]
 
 
 def test_trim_keeps_other_columns_and_order(spark, sf001):
@@ -45,7 +45,7 @@ def test_trim_keeps_other_columns_and_order(spark, sf001):
 
 
 def test_strip_names(spark):
-    df = spark.createDataFrame([(1, 2.0, "b", "c")], ["id", " price ", "broker\t", " a.b"])
+    df = spark.createDataFrame([(1, 2.0, "b", "c")], ["id", " price ", "broker\t", "\u00a0a.b"])
     out = strip_column_names(df)
     assert out.columns == ["id", "price", "broker", "a.b"]
     assert out.first().asDict() == {"id": 1, "price": 2.0, "broker": "b", "a.b": "c"}

@@ -12,7 +12,7 @@ from tradelake.schemas import TRADE
 
 UTC = dt.timezone.utc
 texts = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
-                  st.sampled_from(["  V ", "\tAMD\n", " X", "   ", ""]))
+                  st.sampled_from(["  V ", "\tAMD\n", "\u00a0X", "   ", ""]))
 doubles = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=64),
                     st.sampled_from([40.125, 128.015, -40.125, 0.005]))
 times = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1, 1, 1), max_value=dt.datetime(9999, 12, 31),

@@ -1,16 +1,18 @@
-"""Command-line entry point for spark-submit.
+"""Command-line entry point, one command per layer and per batch job.
 
-    spark-submit -m tradelake bronze --kafka-servers b1:9092 --topic trades.raw --root s3a://lake/trades
-    spark-submit -m tradelake silver --root s3a://lake/trades
-    spark-submit -m tradelake gold   --root s3a://lake/trades --bigquery-table project.dataset.trades
-    spark-submit -m tradelake layers --topic-path s3a://lake/trades-archive --root s3a://lake/trades \\
+    python -m tradelake bronze --kafka-servers b1:9092 --topic trades.raw --root s3a://lake/trades
+    python -m tradelake silver --root s3a://lake/trades
+    python -m tradelake gold   --root s3a://lake/trades --bigquery-table project.dataset.trades
+    python -m tradelake layers --topic-path s3a://lake/trades-archive --root s3a://lake/trades \\
         --parquet-target s3a://lake/trades/gold/table --trigger available_now
-    spark-submit -m tradelake rebuild-silver --root s3a://lake/trades --out s3a://lake/trades/silver-v2
-    spark-submit -m tradelake backfill-gold --root s3a://lake/trades --parquet-target s3a://lake/gold
-
-Streaming commands run until stopped, or until the input is drained with
-``--trigger available_now``. Layer folders sit under ``--root`` (see
-``LayerPaths``).
+    python -m tradelake rebuild-silver --root s3a://lake/trades --out s3a://lake/trades/silver-v2
+    python -m tradelake backfill-gold --root s3a://lake/trades --parquet-target s3a://lake/gold
+
+On a cluster, ship the package (``pip install .`` on the nodes, or a zip
+passed with ``--py-files``) and run ``spark-submit tradelake/__main__.py
+<command> ...``. Streaming commands run until stopped, or until the input
+is drained with ``--trigger available_now``. Layer folders sit under
+``--root`` (see ``LayerPaths``).
 """
 
 from __future__ import annotations
