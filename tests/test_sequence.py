@@ -26,3 +26,16 @@ def test_ties_get_distinct_numbers_and_start_is_added(spark):
         by_group.setdefault(r.g, []).append(r.offset)
     assert sorted(by_group[1]) == [10, 11, 12]
     assert by_group[2] == [10] and by_group[None] == [10]
+
+
+def test_copies_of_one_row_spread_over_tasks(spark):
+    # A third of the rows are exact copies of one row.
+    copies = spark.range(3000).select(F.lit(1).alias("g"), F.lit(5).alias("t"))
+    others = spark.range(6000).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
+    df = copies.unionByName(others)
+    out = number_within(df, "g", ["t"], partitions=12)
+    per_group = out.groupBy("g").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
+                                     F.max("offset").alias("hi"))
+    assert per_group.filter("n != d or hi != n - 1").count() == 0
+    tasks = out.filter("g = 1 and t = 5").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1

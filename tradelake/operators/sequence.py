@@ -3,7 +3,10 @@
 A window ``row_number() over (partition by g order by o)`` sends every row of
 a group to one task, so a hot group (one topic partition may hold a third of
 a feed) becomes one long sort. Here the rows are range-partitioned on
-``(g, o, tie)`` instead, so a hot group is split across many tasks:
+``(g, o, tie)`` instead, so a hot group is split across many tasks. The tie
+is a seeded random number: rows equal in ``(g, o)``, even exact copies of one
+row, spread over ranges too, and since ties may be numbered in any order and
+the tagged rows are materialised once, its values need not be repeatable:
 
 1. range-partition and sort within partitions; tag each row with its task
    (``spark_partition_id``) and its position in the task
@@ -45,7 +48,7 @@ def number_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *[F.col(o) if isinstance(o, str) else o for o in order]]
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    tie = F.rand(seed=17)
     tagged = (
         df.withColumn("__tie", tie)
         .repartitionByRange(n, *keys, F.col("__tie"))
