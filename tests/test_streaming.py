@@ -166,3 +166,15 @@ def test_wait_for_path(spark, work):
     wait_for_path(spark, work, timeout=1)
     with pytest.raises(TimeoutError):
         wait_for_path(spark, f"{work}/not-yet", timeout=0.2, poll=0.05)
+
+
+def test_processing_time_trigger(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    _records(spark, 8).write.parquet(topic.path)
+    _bronze(spark, topic, paths)
+    q = start_silver(spark, paths.bronze, paths.silver, paths.silver_checkpoint, trigger="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert read_layer(spark, paths.silver, SILVER).count() == 8
