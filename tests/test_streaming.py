@@ -178,3 +178,22 @@ def test_processing_time_trigger(spark, work):
     finally:
         q.stop()
     assert read_layer(spark, paths.silver, SILVER).count() == 8
+
+
+def test_streaming_feed_publishes_one_record_per_tick(spark, sf001, work):
+    from tradelake.streaming.feed import start_feed
+
+    spark.read.parquet(f"{sf001}/tick_feed.parquet").repartition(3).write.parquet(f"{work}/ticks")
+    ticks = spark.readStream.schema("seq bigint, tick_time timestamp").option(
+        "maxFilesPerTrigger", "1").parquet(f"{work}/ticks")
+    domains = spark.read.parquet(f"{sf001}/domain_values.parquet")
+    topic = FileTopic(f"{work}/topic")
+    start_feed(ticks, domains, topic, f"{work}/feed-ck", seed=5,
+               trigger=AVAILABLE_NOW).awaitTermination()
+    records = spark.read.schema(ENVELOPE).parquet(topic.path)
+    n = spark.read.parquet(f"{sf001}/tick_feed.parquet").count()
+    assert records.count() == n and refine(records).count() == n
+    assert records.groupBy("key").agg(F.countDistinct("partition").alias("p")).filter("p > 1").count() == 0
+    per = records.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
+                                            F.max("offset").alias("hi"))
+    assert per.filter("n != d or hi != n - 1").count() == 0

@@ -7,6 +7,8 @@
         --parquet-target s3a://lake/trades/gold/table --trigger available_now
     python -m tradelake rebuild-silver --root s3a://lake/trades --out s3a://lake/trades/silver-v2
     python -m tradelake backfill-gold --root s3a://lake/trades --parquet-target s3a://lake/gold
+    python -m tradelake feed --root s3a://lake/feed --kafka-servers b1:9092 --topic trades.raw \\
+        --domains s3a://lake/ref/domain_values.parquet --rows-per-second 5000 --seed 7
 
 On a cluster, ship the package (``pip install .`` on the nodes, or a zip
 passed with ``--py-files``) and run ``spark-submit tradelake/__main__.py
@@ -58,7 +60,7 @@ def _target(args) -> Target:
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tradelake", description=__doc__.split("\n\n")[0])
     p.add_argument("command", choices=["bronze", "silver", "gold", "layers", "rebuild-silver",
-                                       "backfill-gold"])
+                                       "backfill-gold", "feed"])
     p.add_argument("--root", required=True, help="folder holding the layers and checkpoints")
     p.add_argument("--kafka-servers")
     p.add_argument("--topic", default="trades")
@@ -76,6 +78,9 @@ def parser() -> argparse.ArgumentParser:
                    help="append Parquet batches without replay protection")
     p.add_argument("--target-option", action="append", default=[], metavar="KEY=VALUE")
     p.add_argument("--out", help="new silver folder for rebuild-silver")
+    p.add_argument("--domains", help="Parquet value lists (list_name, position, value) for feed")
+    p.add_argument("--rows-per-second", type=int, default=1000, help="tick rate for feed")
+    p.add_argument("--seed", type=int, default=42, help="seed of the stand-in trades for feed")
     return p
 
 
@@ -113,8 +118,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not args.out:
             raise SystemExit("rebuild-silver needs --out, a new folder")
         rebuild_silver(spark, paths.bronze, args.out, time_mode=args.time_mode)
-    else:
+    elif args.command == "backfill-gold":
         backfill_gold(spark, paths.bronze, _target(args), time_mode=args.time_mode)
+    else:
+        from pyspark.sql import functions as F
+
+        from tradelake.streaming.feed import start_feed
+
+        if not args.domains:
+            raise SystemExit("feed needs --domains, the value lists of the stand-in trades")
+        ticks = (
+            spark.readStream.format("rate")
+            .option("rowsPerSecond", args.rows_per_second)
+            .load()
+            .select(F.col("value").alias("seq"), F.col("timestamp").alias("tick_time"))
+        )
+        start_feed(ticks, spark.read.parquet(args.domains), _topic(args),
+                   f"{args.root.rstrip('/')}/feed/checkpoint", seed=args.seed,
+                   trigger=trigger).awaitTermination()
 
 
 if __name__ == "__main__":

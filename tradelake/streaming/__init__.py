@@ -1,5 +1,6 @@
 """Streaming layers: bronze, silver and gold queries chained through storage."""
 
+from tradelake.streaming.feed import start_feed, start_publish
 from tradelake.streaming.layers import (
     LayerPaths,
     gold_batch_writer,
@@ -17,7 +18,9 @@ __all__ = [
     "query_id",
     "run_layers",
     "start_bronze",
+    "start_feed",
     "start_gold",
+    "start_publish",
     "start_silver",
     "wait_for_path",
 ]
