@@ -197,3 +197,13 @@ def test_streaming_feed_publishes_one_record_per_tick(spark, sf001, work):
     per = records.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
                                             F.max("offset").alias("hi"))
     assert per.filter("n != d or hi != n - 1").count() == 0
+
+
+def test_latest_applies_only_at_the_first_start(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic", {"maxFilesPerTrigger": "1"})
+    _records(spark, 5).write.parquet(topic.path)
+    _bronze(spark, topic, paths, offsets="earliest")
+    _records(spark, 4, start=5).write.parquet(topic.path, mode="append")
+    _bronze(spark, topic, paths, offsets="latest")  # a restart: the checkpoint decides
+    got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
+    assert got == list(range(9))
