@@ -45,10 +45,16 @@ def load_table(
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Repartition round-robin only if ``df`` has fewer than ``min_partitions``."""
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    """Repartition round-robin only if ``df`` has fewer than ``min_partitions``.
+
+    Sessions that cannot report partition counts (remote sessions have no
+    RDD access) are left as they are.
+    """
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(min_partitions) if current < min_partitions else df
 
 
 def parallelism(spark: SparkSession) -> int:
