@@ -45,3 +45,24 @@ def test_cleaning_twice_equals_once(spark, rows):
     once = trim_strings(round_columns(df, {"price": 2}))
     twice = trim_strings(round_columns(once, {"price": 2}))
     assert sorted(map(_key, once.collect()), key=repr) == sorted(map(_key, twice.collect()), key=repr)
+
+
+small_ints = st.one_of(st.none(), st.integers(0, 4))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(small_ints, small_ints), min_size=1, max_size=60), st.integers(1, 9))
+def test_numbering_matches_a_window(spark, rows, partitions):
+    from tradelake.operators.sequence import number_within
+
+    df = spark.createDataFrame(rows, "g int, t int")
+    out = number_within(df, "g", ["t"], partitions=partitions).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.offset, r.t))
+    for g, numbered in by_group.items():
+        numbered.sort()
+        assert [o for o, _ in numbered] == list(range(len(numbered)))
+        order = [t for _, t in numbered]
+        assert order == sorted(order, key=lambda v: (v is not None, v if v is not None else 0))
+    assert sum(len(v) for v in by_group.values()) == len(rows)
