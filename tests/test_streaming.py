@@ -207,3 +207,16 @@ def test_latest_applies_only_at_the_first_start(spark, work):
     _bronze(spark, topic, paths, offsets="latest")  # a restart: the checkpoint decides
     got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
     assert got == list(range(9))
+
+
+def test_catalog_table_target(spark, work):
+    from tradelake.sinks.tables import catalog_target
+
+    target = catalog_target("gold_trades_test")
+    spark.sql("DROP TABLE IF EXISTS gold_trades_test")
+    first = refine(_records(spark, 3)).select(*TRADE.fieldNames())
+    append_table(first, target)
+    append_table(first, target)
+    got = read_table(spark, target, TRADE)
+    assert got.count() == 6 and got.columns == list(TRADE.fieldNames())
+    spark.sql("DROP TABLE gold_trades_test")
