@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.session import checkpoint_root
+
 _PID, _RID, _FIRST, _BASE, _N = "__pid", "__rid", "__first", "__base", "__n"
 
 
@@ -46,6 +48,7 @@ def number_within(
     (by default the shuffle partition setting).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)  # the shared folder the checkpoint below is written to
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *[F.col(o) if isinstance(o, str) else o for o in order]]
     tie = F.rand(seed=17)
