@@ -96,3 +96,24 @@ def test_kafka_layout_keeps_a_key_on_one_task_in_order(spark):
     v_rows = [r for r in per_task if r.key == bytearray(b"V")]
     assert len({r.task for r in v_rows}) == 1
     assert [r.t for r in v_rows] == sorted(r.t for r in v_rows)
+
+
+def test_file_topic_keeps_its_partition_count(spark, work):
+    topic = FileTopic(f"{work}/topic")
+    df = spark.createDataFrame([(s, float(i)) for i, s in enumerate("ABCDEFGHIJKL")],
+                               "symbol string, timestamp double")
+    publish(df, topic, order_by="timestamp", partitions=12)
+    publish(df, topic, order_by="timestamp", partitions=5)  # existing topic: 12 stays
+    rec = spark.read.schema(ENVELOPE).parquet(topic.path)
+    assert rec.groupBy("key").agg(F.countDistinct("partition").alias("p")).filter("p > 1").count() == 0
+    assert rec.agg(F.max("partition")).first()[0] >= 5
+
+
+def test_synthesis_with_a_missing_list_gives_null(spark, sf001):
+    from tradelake.operators.synth import synthesize_trades
+
+    ticks = spark.read.parquet(f"{sf001}/tick_feed.parquet")
+    domains = spark.read.parquet(f"{sf001}/domain_values.parquet").filter(F.col("list_name") != "broker")
+    out = synthesize_trades(ticks, domains, seed=1)
+    assert out.filter(F.col("broker").isNotNull()).count() == 0
+    assert out.filter(F.col("symbol").isNull()).count() == 0

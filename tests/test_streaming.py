@@ -220,3 +220,22 @@ def test_catalog_table_target(spark, work):
     got = read_table(spark, target, TRADE)
     assert got.count() == 6 and got.columns == list(TRADE.fieldNames())
     spark.sql("DROP TABLE gold_trades_test")
+
+
+def test_new_gold_checkpoint_over_a_streamed_target_is_refused(spark, work):
+    silver = _staged_gold(spark, work, rows=8)
+    target = parquet_target(f"{work}/gold")
+    start_gold(spark, silver, target, f"{work}/ck-1", trigger=AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(CheckpointMismatch):
+        start_gold(spark, silver, target, f"{work}/ck-2", trigger=AVAILABLE_NOW)
+    start_gold(spark, silver, target, f"{work}/ck-2", trigger=AVAILABLE_NOW,
+               allow_new_load=True).awaitTermination()
+    assert read_table(spark, target, TRADE).count() == 16
+
+
+def test_once_trigger_runs_all_layers_to_the_end(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    target = parquet_target(f"{work}/gold/table")
+    _records(spark, 7).write.parquet(topic.path)
+    run_layers(spark, topic, paths, target, starting_offsets="earliest", trigger="once")
+    assert read_table(spark, target, TRADE).count() == 7

@@ -23,7 +23,7 @@ import argparse
 from collections.abc import Sequence
 
 from tradelake.session import build_session
-from tradelake.sinks.layers import DEFAULT_TRIGGER
+from tradelake.sinks.layers import BOUNDED_TRIGGERS, DEFAULT_TRIGGER
 from tradelake.sinks.tables import Target, bigquery_target, jdbc_target, parquet_target
 from tradelake.sources.topic import FileTopic, KafkaTopic
 
@@ -110,10 +110,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         start_gold(spark, paths.silver, _target(args), paths.gold_checkpoint,
                    trigger=gold_trigger).awaitTermination()
     elif args.command == "layers":
-        for q in run_layers(spark, _topic(args), paths, _target(args),
-                            starting_offsets=args.starting_offsets, time_mode=args.time_mode,
-                            trigger=trigger):
-            q.awaitTermination()
+        queries = run_layers(spark, _topic(args), paths, _target(args),
+                             starting_offsets=args.starting_offsets, time_mode=args.time_mode,
+                             trigger=trigger)
+        if trigger not in BOUNDED_TRIGGERS:
+            try:
+                spark.streams.awaitAnyTermination()  # raises the first layer's failure
+            finally:
+                for q in queries:
+                    q.stop()
     elif args.command == "rebuild-silver":
         if not args.out:
             raise SystemExit("rebuild-silver needs --out, a new folder")

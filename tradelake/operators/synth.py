@@ -77,9 +77,9 @@ def synthesize_trades(
     for name in LIST_FIELDS:
         values = _indexed_list(domains, name)
         size = domains.filter(F.col("list_name") == F.lit(name)).select(F.count("*")).scalar()
-        out = out.withColumn(f"__{name}_pos", F.pmod(F.col(f"__{name}_draw"), size)).join(
-            values, f"__{name}_pos", "left"
-        )
+        # A list missing from the lookup gives NULL rather than a division by zero.
+        position = F.when(size > 0, F.pmod(F.col(f"__{name}_draw"), size))
+        out = out.withColumn(f"__{name}_pos", position).join(values, f"__{name}_pos", "left")
     return out.select(
         "seq", "id", "symbol", "price", "broker", "quantity", "currency", "exchange", "timestamp"
     )

@@ -23,6 +23,9 @@ DEFAULT_TRIGGER = "30 seconds"
 #: as the source's rate limits ask for, then stop.
 AVAILABLE_NOW = "available_now"
 
+#: Triggers under which a query stops by itself once its input is taken.
+BOUNDED_TRIGGERS = (AVAILABLE_NOW, "once")
+
 
 class CheckpointMismatch(RuntimeError):
     """A fresh checkpoint was given for an output that already holds batches."""

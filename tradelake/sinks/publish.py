@@ -17,6 +17,7 @@ give them rising offsets in that order.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,9 @@ from tradelake.sources.topic import FileTopic, KafkaTopic
 #: Partitions of a new file topic, as the trade topic has.
 DEFAULT_PARTITIONS = 9
 
+#: A file topic's description, beside its records; readers skip ``_`` files.
+TOPIC_FILE = "_topic.json"
+
 _ORDER = "__order"
 
 
@@ -55,6 +59,29 @@ def kafka_records(records: DataFrame, *, ordered: bool) -> DataFrame:
     return records.select("key", "value")
 
 
+def file_topic_partitions(spark, topic: FileTopic, default: int) -> int:
+    """The partition count of a file topic: as recorded, as held, or ``default`` if new.
+
+    A key's partition depends on the count, so it never changes once a topic
+    exists: a new topic records it in ``_topic.json``; a topic written
+    elsewhere without that file keeps the partitions its records use.
+    """
+    text = fs.read_text(spark, f"{topic.path.rstrip('/')}/{TOPIC_FILE}")
+    if text is not None:
+        return int(json.loads(text)["partitions"])
+    if fs.has_data(spark, topic.path):
+        held = spark.read.schema(ENVELOPE).parquet(topic.path).agg(F.max("partition")).first()[0]
+        if held is not None:
+            return int(held) + 1
+    return default
+
+
+def _record_topic(spark, topic: FileTopic, name: str, partitions: int) -> None:
+    path = f"{topic.path.rstrip('/')}/{TOPIC_FILE}"
+    if not fs.exists(spark, path):
+        fs.write_text(spark, path, json.dumps({"name": name, "partitions": partitions}))
+
+
 def _records(df: DataFrame, key_col: str, fields: Sequence[str] | None, order_by: str | None):
     keep = [_ORDER] if order_by else []
     source = df.withColumn(_ORDER, F.col(order_by)) if order_by else df
@@ -76,7 +103,8 @@ def publish(
 
     With ``order_by``, each key's records reach the topic in that column's
     order (ties in any order). For a file topic, ``topic_name`` and
-    ``partitions`` describe the topic when it is new.
+    ``partitions`` describe the topic when it is new; an existing topic keeps
+    its own partition count.
     """
     records = _records(df, key_col, fields, order_by)
     if isinstance(topic, KafkaTopic):
@@ -88,6 +116,7 @@ def publish(
         )
         return
     spark = df.sparkSession
+    partitions = file_topic_partitions(spark, topic, partitions)
     records = records.withColumn("partition", key_partition(F.col("key"), partitions))
     order = [F.col(_ORDER)] if order_by else []
     start = None
@@ -112,3 +141,4 @@ def publish(
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").parquet(topic.path)
+    _record_topic(spark, topic, topic_name, partitions)
