@@ -70,7 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder; on a cluster the setting is required, because a
     machine-local folder is not visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no SparkContext; the server applies the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder") from None
     current = sc.getCheckpointDir()
     if current:
         return current
