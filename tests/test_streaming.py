@@ -239,3 +239,18 @@ def test_once_trigger_runs_all_layers_to_the_end(spark, work):
     _records(spark, 7).write.parquet(topic.path)
     run_layers(spark, topic, paths, target, starting_offsets="earliest", trigger="once")
     assert read_table(spark, target, TRADE).count() == 7
+
+
+def test_repeated_ids_and_late_trades_are_kept(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    # Made-up trades: two share id 7, and the last one delivered is a day older than the rest.
+    first = envelopes(spark, ['{"id": 7, "timestamp": 1772409600}', '{"id": 7, "timestamp": 1772409601}'])
+    late = envelopes(spark, ['{"id": 8, "timestamp": 1772323200}']).withColumn("offset", F.lit(2).cast("long"))
+    first.write.parquet(topic.path)
+    _bronze(spark, topic, paths)
+    _silver(spark, paths)
+    late.write.parquet(topic.path, mode="append")
+    _bronze(spark, topic, paths)
+    _silver(spark, paths)
+    ids = sorted(r.id for r in read_layer(spark, paths.silver, SILVER).collect())
+    assert ids == [7, 7, 8]
