@@ -117,3 +117,21 @@ def test_synthesis_with_a_missing_list_gives_null(spark, sf001):
     out = synthesize_trades(ticks, domains, seed=1)
     assert out.filter(F.col("broker").isNotNull()).count() == 0
     assert out.filter(F.col("symbol").isNull()).count() == 0
+
+
+def test_connectors_reach_spark_with_their_formats(spark):
+    """Without the connector jars, Spark names the data source it was asked for."""
+    import pytest
+
+    from tradelake.sinks.tables import append_table
+    from tradelake.sources.topic import read_topic
+
+    # Made-up servers and tables for the test; nothing is contacted.
+    kafka = KafkaTopic("broker-1:9092", "trades.raw")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, kafka)
+    df = spark.createDataFrame([("V", 1.0)], "symbol string, timestamp double")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish(df, kafka, order_by="timestamp")
+    with pytest.raises(Exception, match="(?i)bigquery"):
+        append_table(df, bigquery_target("project.dataset.trades"))
