@@ -135,3 +135,20 @@ def test_connectors_reach_spark_with_their_formats(spark):
         publish(df, kafka, order_by="timestamp")
     with pytest.raises(Exception, match="(?i)bigquery"):
         append_table(df, bigquery_target("project.dataset.trades"))
+
+
+def test_same_seed_gives_the_same_records(spark, sf001, work):
+    from tradelake.operators.synth import synthesize_trades
+    from tradelake.schemas import TRADE
+
+    ticks = spark.read.parquet(f"{sf001}/tick_feed.parquet")
+    # Equal tick times on purpose, so that order alone does not fix the offsets.
+    ticks = ticks.withColumn("tick_time", F.date_trunc("day", "tick_time"))
+    domains = spark.read.parquet(f"{sf001}/domain_values.parquet")
+    runs = []
+    for i, frame in enumerate([ticks, ticks.repartition(7)]):
+        topic = FileTopic(f"{work}/feed-{i}")
+        publish(synthesize_trades(frame, domains, seed=11), topic, fields=TRADE.fieldNames(),
+                order_by="timestamp")
+        runs.append(spark.read.schema(ENVELOPE).parquet(topic.path).select("key", "value", "partition", "offset"))
+    assert runs[0].exceptAll(runs[1]).count() == 0 and runs[1].exceptAll(runs[0]).count() == 0

@@ -3,10 +3,11 @@
 A window ``row_number() over (partition by g order by o)`` sends every row of
 a group to one task, so a hot group (one topic partition may hold a third of
 a feed) becomes one long sort. Here the rows are range-partitioned on
-``(g, o, tie)`` instead, so a hot group is split across many tasks. The tie
-is a seeded random number: rows equal in ``(g, o)``, even exact copies of one
-row, spread over ranges too, and since ties may be numbered in any order and
-the tagged rows are materialised once, its values need not be repeatable:
+``(g, o, content, tie)`` instead, so a hot group is split across many tasks.
+``content`` is a hash of the whole row, so rows that differ are numbered the
+same way on every run; ``tie`` is a seeded random number that spreads exact
+copies of one row over ranges too (copies are indistinguishable, so their
+order does not matter, and the tagged rows are materialised once):
 
 1. range-partition and sort within partitions; tag each row with its task
    (``spark_partition_id``) and its position in the task
@@ -51,14 +52,16 @@ def number_within(
     checkpoint_root(spark)  # the shared folder the checkpoint below is written to
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *[F.col(o) if isinstance(o, str) else o for o in order]]
-    tie = F.rand(seed=17)
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ties = [F.col("__content"), F.col("__tie")]
     tagged = (
-        df.withColumn("__tie", tie)
-        .repartitionByRange(n, *keys, F.col("__tie"))
-        .sortWithinPartitions(*keys, F.col("__tie"))
+        df.withColumn("__content", content)
+        .withColumn("__tie", F.rand(seed=17))
+        .repartitionByRange(n, *keys, *ties)
+        .sortWithinPartitions(*keys, *ties)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id())
-        .drop("__tie")
+        .drop("__content", "__tie")
         .checkpoint(eager=True)
     )
     blocks = tagged.groupBy(_PID, group).agg(
