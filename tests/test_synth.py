@@ -34,3 +34,18 @@ def test_independent_of_partitioning_and_seeded(spark, sf001):
     c = synthesize_trades(ticks, domains, seed=8)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.join(c, "seq").filter(a.id == c.id).count() < 5
+
+
+def test_draws_are_even_and_independent(spark, data_root):
+    ticks = spark.read.parquet(f"{data_root}/sf0.1/tick_feed.parquet")
+    domains = spark.read.parquet(f"{data_root}/sf0.1/domain_values.parquet")
+    out = synthesize_trades(ticks, domains, seed=2024).cache()
+    n = out.count()
+    for name in ("symbol", "broker", "currency", "exchange"):
+        counts = [r[1] for r in out.groupBy(name).count().collect()]
+        expected = n / len(counts)
+        assert all(0.7 * expected < c < 1.3 * expected for c in counts), name
+    stats = out.agg(F.avg("price"), F.avg("quantity"), F.corr("price", "quantity"),
+                    F.corr(F.col("seq").cast("double"), "price"), F.corr("id", "quantity")).first()
+    assert abs(stats[0] - 170) < 5 and abs(stats[1] - 500.5) < 15
+    assert all(abs(r) < 0.05 for r in stats[2:])
