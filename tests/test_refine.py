@@ -92,3 +92,14 @@ def test_refine_twice_is_stable(spark):
 def test_rows_in_equal_rows_out(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/trade_envelopes.parquet")
     assert refine(raw).count() == raw.count()
+
+
+def test_refine_with_another_payload_schema(spark):
+    from pyspark.sql import types as T
+
+    quotes = T.StructType([T.StructField("bid", T.DoubleType()), T.StructField("venue", T.StringType()),
+                           T.StructField("at", T.TimestampType())])
+    # A made-up quote payload for the test.
+    df = envelopes(spark, ['{"bid": 10.005, "venue": " X ", "at": "2026-03-02T10:00:00Z"}'])
+    row = refine(df, schema=quotes, scales={"bid": 2}).first()
+    assert (row.bid, row.venue, str(row.at)) == (10.01, "X", "2026-03-02 10:00:00")

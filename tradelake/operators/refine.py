@@ -9,9 +9,10 @@ out: nothing is filtered or deduplicated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tradelake.operators.clean import round_columns, strip_column_names, trim_strings
 from tradelake.operators.messages import decode_messages
@@ -25,13 +26,19 @@ def refine(
     *,
     time_mode: str = "epoch_or_text",
     keep: Sequence[str] = ("key",),
+    schema: T.StructType = TRADE,
+    scales: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Clean trades from topic records (``key``, ``value`` and any ``keep``).
+    """Clean rows from topic records (``key``, ``value`` and any ``keep``).
 
-    String columns, the key included, lose their outer spaces. Lineage
-    columns (topic, partition, offset) are carried unchanged.
+    ``schema`` is the payload's declared schema (trades by default) and
+    ``scales`` the columns to round (price to 2 decimals by default; columns
+    the schema lacks are skipped). String columns, the key included, lose
+    their outer spaces. Lineage columns (topic, partition, offset) are
+    carried unchanged.
     """
-    decoded = decode_messages(df, TRADE, time_mode=time_mode, keep=keep)
-    rounded = round_columns(decoded, PRICE_SCALE)
+    decoded = decode_messages(df, schema, time_mode=time_mode, keep=keep)
+    wanted = PRICE_SCALE if scales is None else scales
+    rounded = round_columns(decoded, {c: n for c, n in wanted.items() if c in decoded.columns})
     named = strip_column_names(rounded)
     return trim_strings(named, exclude=RECORD_ID)
