@@ -19,7 +19,8 @@ times = st.one_of(st.none(), st.datetimes(min_value=dt.datetime(1, 1, 1), max_va
                                           timezones=st.just(UTC)))
 trades = st.tuples(st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)), texts, doubles, texts, doubles,
                    texts, texts, times)
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
+                    suppress_health_check=list(HealthCheck))
 
 
 def _key(row):
