@@ -254,3 +254,15 @@ def test_repeated_ids_and_late_trades_are_kept(spark, work):
     _silver(spark, paths)
     ids = sorted(r.id for r in read_layer(spark, paths.silver, SILVER).collect())
     assert ids == [7, 7, 8]
+
+
+def test_latest_places_records_without_a_partition(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    old = _records(spark, 3).withColumn("partition", F.lit(None).cast("int"))
+    old.write.parquet(topic.path)
+    _bronze(spark, topic, paths, offsets="latest")
+    new = _records(spark, 2, start=3).withColumn("partition", F.lit(None).cast("int"))
+    new.write.parquet(topic.path, mode="append")
+    _bronze(spark, topic, paths, offsets="latest")
+    got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
+    assert got == [3, 4]

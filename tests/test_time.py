@@ -16,6 +16,8 @@ TIME_CASES = [
     ('"2026-05-14T11:23:07-03:00"', "2026-05-14 14:23:07", "2026-05-14 14:23:07"),
     ('"2026-05-14T11:23:07Z"', "2026-05-14 11:23:07", "2026-05-14 11:23:07"),
     ('"2026-05-14T11:23:07.25+05:30"', "2026-05-14 05:53:07.25", "2026-05-14 05:53:07.25"),
+    ('"2026-05-14T11:23"', "2026-05-14 11:23:00", "2026-05-14 11:23:00"),
+    ('"2026-05-14 11:23+01:00"', None, "2026-05-14 10:23:00"),
     ('"1778757787"', None, "2026-05-14 11:23:07"),
     ('"1778757787.5"', None, "2026-05-14 11:23:07.5"),
     ('"nope"', None, None),

@@ -46,7 +46,9 @@ def iso_date_time_text(text: Column) -> Column:
     The zone is made explicit before the cast, so the result does not depend
     on the session time zone.
     """
-    zoned = F.when(text.rlike(ISO_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    # Spark's cast needs the seconds; ISO-8601 lets hh:mm stand for hh:mm:00.
+    full = F.regexp_replace(text, r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(?![0-9:])", "$1:00")
+    zoned = F.when(full.rlike(ISO_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 
