@@ -19,3 +19,16 @@ def test_refine_plan(spark, sf001):
 def test_native_refine_parses_once(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/trade_envelopes.parquet")
     assert _plan(refine(raw, time_mode="native")).count("from_json(") == 1
+
+
+def test_silver_stream_plan_is_narrow(spark, sf001, tmp_path):
+    from tradelake.sinks.layers import AVAILABLE_NOW
+    from tradelake.streaming.layers import start_silver
+
+    bronze = str(tmp_path / "bronze")
+    spark.read.parquet(f"{sf001}/trade_envelopes.parquet").repartition(2).write.parquet(bronze)
+    q = start_silver(spark, bronze, str(tmp_path / "silver"), str(tmp_path / "ck"), trigger=AVAILABLE_NOW)
+    q.awaitTermination()
+    plan = q._jsq.explainInternal(False)
+    assert "Exchange" not in plan and plan.count("from_json(") == 2
+    assert "ReadSchema: struct<key:binary,value:binary>" in plan
