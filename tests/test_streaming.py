@@ -266,3 +266,13 @@ def test_latest_places_records_without_a_partition(spark, work):
     _bronze(spark, topic, paths, offsets="latest")
     got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
     assert got == [3, 4]
+
+
+def test_partitioned_bronze(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    _records(spark, 6).write.parquet(topic.path)
+    start_bronze(spark, topic, paths.bronze, paths.bronze_checkpoint, starting_offsets="earliest",
+                 trigger=AVAILABLE_NOW, partition_by=("topic",)).awaitTermination()
+    import os
+    assert any(n.startswith("topic=") for n in os.listdir(paths.bronze))
+    assert read_layer(spark, paths.bronze, ENVELOPE).count() == 6
