@@ -88,3 +88,9 @@ def test_conform_refined_keeps_rows(spark, sf001):
     out = conform(df, TRADE)
     assert out.columns == list(TRADE.fieldNames())
     assert out.exceptAll(df.drop("key")).count() == 0 and out.count() == df.count()
+
+
+def test_strip_names_refuses_blank_names(spark):
+    df = spark.createDataFrame([(1, 2)], ["id", " \t"])
+    with pytest.raises(ValueError, match="white space"):
+        strip_column_names(df)

@@ -50,6 +50,9 @@ def strip_column_names(df: DataFrame) -> DataFrame:
     are refused before any work is done, since the result would be ambiguous.
     """
     stripped = [strip_white_space(c) for c in df.columns]
+    empty = [c for c, new in zip(df.columns, stripped) if not new]
+    if empty:
+        raise ValueError(f"column names {empty!r} are only white space")
     seen: dict[str, str] = {}
     for original, new in zip(df.columns, stripped):
         if new in seen:
