@@ -18,7 +18,7 @@ give them rising offsets in that order.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +76,24 @@ def file_topic_partitions(spark, topic: FileTopic, default: int) -> int:
     return default
 
 
+def topic_next_offsets(spark, topic: FileTopic) -> dict[int, int]:
+    """Each partition's next free offset in a file topic (empty for a new topic).
+
+    Reads only ``partition`` and ``offset``, aggregated map-side to one row
+    per partition.
+    """
+    if not fs.has_data(spark, topic.path):
+        return {}
+    ends = (
+        spark.read.schema(ENVELOPE)
+        .parquet(topic.path)
+        .groupBy("partition")
+        .agg((F.max("offset") + 1).alias("next"))
+        .collect()
+    )
+    return {int(r["partition"]): int(r["next"]) for r in ends if r["partition"] is not None}
+
+
 def _record_topic(spark, topic: FileTopic, name: str, partitions: int) -> None:
     path = f"{topic.path.rstrip('/')}/{TOPIC_FILE}"
     if not fs.exists(spark, path):
@@ -98,13 +116,19 @@ def publish(
     order_by: str | None = None,
     topic_name: str = "trades",
     partitions: int = DEFAULT_PARTITIONS,
-) -> None:
+    next_offsets: Mapping[int, int] | None = None,
+) -> dict[int, int] | None:
     """Send every row of ``df`` to ``topic`` as one record keyed by ``key_col``.
 
     With ``order_by``, each key's records reach the topic in that column's
     order (ties in any order). For a file topic, ``topic_name`` and
     ``partitions`` describe the topic when it is new; an existing topic keeps
     its own partition count.
+
+    For a file topic, returns each partition's next free offset (one entry
+    per partition). Passing that back as ``next_offsets`` on the next call,
+    as a streaming publisher does batch after batch, saves reading the
+    topic's offsets again; without it they are read from the topic.
     """
     records = _records(df, key_col, fields, order_by)
     if isinstance(topic, KafkaTopic):
@@ -119,14 +143,13 @@ def publish(
     partitions = file_topic_partitions(spark, topic, partitions)
     records = records.withColumn("partition", key_partition(F.col("key"), partitions))
     order = [F.col(_ORDER)] if order_by else []
+    if next_offsets is None:
+        next_offsets = topic_next_offsets(spark, topic)
     start = None
-    if fs.has_data(spark, topic.path):
+    if next_offsets:
         # Continue each partition after its last offset: one row per partition.
-        ends = (
-            spark.read.schema(ENVELOPE)
-            .parquet(topic.path)
-            .groupBy("partition")
-            .agg((F.max("offset") + 1).alias("__next"))
+        ends = spark.createDataFrame(
+            [(int(p), int(o)) for p, o in next_offsets.items()], "partition int, __next long"
         )
         records = records.join(F.broadcast(ends), "partition", "left")
         start = F.coalesce(F.col("__next"), F.lit(0))
@@ -142,3 +165,6 @@ def publish(
     )
     out.write.mode("append").parquet(topic.path)
     _record_topic(spark, topic, topic_name, partitions)
+    # The numbered rows are materialised, so this reads a checkpoint, not the input.
+    written = numbered.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
+    return {**next_offsets, **{int(r["partition"]): int(r["next"]) for r in written}}

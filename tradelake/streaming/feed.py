@@ -32,8 +32,15 @@ def start_publish(
 ) -> StreamingQuery:
     """Publish every row of the streaming frame ``df`` to ``topic``, keyed by ``key_col``."""
 
+    # Next free offset per partition, carried from batch to batch so that a
+    # file topic's offsets are read once per run rather than once per batch.
+    state: dict[str, dict[int, int] | None] = {"next": None}
+
     def handler(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, topic, key_col=key_col, fields=fields, order_by=order_by)
+        state["next"] = publish(
+            batch, topic, key_col=key_col, fields=fields, order_by=order_by,
+            next_offsets=state["next"],
+        )
 
     return write_batches(df, handler, checkpoint, trigger=trigger)
 
