@@ -157,11 +157,13 @@ def test_same_seed_gives_the_same_records(spark, sf001, work):
 def test_returned_next_offsets_continue_the_topic(spark, work):
     topic = FileTopic(f"{work}/topic")
     df = spark.createDataFrame([("V", 1.0), ("V", 2.0), ("A", 3.0)], "symbol string, timestamp double")
-    nxt = publish(df, topic, order_by="timestamp", partitions=3)
+    assert publish(df, topic, order_by="timestamp", partitions=3) is None
+    nxt = publish(df, topic, order_by="timestamp", partitions=3, report_next_offsets=True)
     rec = spark.read.schema(ENVELOPE).parquet(topic.path)
     assert nxt == {r[0]: r[1] + 1 for r in rec.groupBy("partition").agg(F.max("offset")).collect()}
     publish(df, topic, order_by="timestamp", partitions=3, next_offsets=nxt)
     rec = spark.read.schema(ENVELOPE).parquet(topic.path)
+    assert rec.count() == 9
     per = rec.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
                                        F.max("offset").alias("hi"))
     assert per.filter("n != d or hi != n - 1").count() == 0

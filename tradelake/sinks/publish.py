@@ -117,6 +117,7 @@ def publish(
     topic_name: str = "trades",
     partitions: int = DEFAULT_PARTITIONS,
     next_offsets: Mapping[int, int] | None = None,
+    report_next_offsets: bool = False,
 ) -> dict[int, int] | None:
     """Send every row of ``df`` to ``topic`` as one record keyed by ``key_col``.
 
@@ -125,10 +126,12 @@ def publish(
     ``partitions`` describe the topic when it is new; an existing topic keeps
     its own partition count.
 
-    For a file topic, returns each partition's next free offset (one entry
-    per partition). Passing that back as ``next_offsets`` on the next call,
-    as a streaming publisher does batch after batch, saves reading the
-    topic's offsets again; without it they are read from the topic.
+    With ``report_next_offsets``, a file topic's publish returns each
+    partition's next free offset (one entry per partition); it costs one
+    aggregation over the rows just published. Passing that back as
+    ``next_offsets`` on the next call, as a streaming publisher does batch
+    after batch, saves reading the topic's offsets again; without it they are
+    read from the topic.
     """
     records = _records(df, key_col, fields, order_by)
     if isinstance(topic, KafkaTopic):
@@ -165,6 +168,8 @@ def publish(
     )
     out.write.mode("append").parquet(topic.path)
     _record_topic(spark, topic, topic_name, partitions)
+    if not report_next_offsets:
+        return None
     # The numbered rows are materialised, so this reads a checkpoint, not the input.
     written = numbered.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
     return {**next_offsets, **{int(r["partition"]): int(r["next"]) for r in written}}

@@ -39,7 +39,7 @@ def start_publish(
     def handler(batch: DataFrame, batch_id: int) -> None:
         state["next"] = publish(
             batch, topic, key_col=key_col, fields=fields, order_by=order_by,
-            next_offsets=state["next"],
+            next_offsets=state["next"], report_next_offsets=True,
         )
 
     return write_batches(df, handler, checkpoint, trigger=trigger)
