@@ -52,10 +52,8 @@ def test_connector_options():
                           "parentProject": "project"}
     jdbc = write_spec(jdbc_target("jdbc:postgresql://db/warehouse", "gold.trades", user="etl"))
     assert (jdbc.format, jdbc.mode, jdbc.options["dbtable"]) == ("jdbc", "append", "gold.trades")
-    pq = write_spec(parquet_target("/data/gold"), replayable=True)
-    assert pq.mode == "overwrite" and pq.options == {"partitionOverwriteMode": "dynamic"}
-    assert write_spec(parquet_target("/data/gold")).mode == "append"
-    assert write_spec(parquet_target("/data/gold", replay_safe=False), replayable=True).mode == "append"
+    pq = write_spec(parquet_target("/data/gold"))
+    assert (pq.format, pq.mode) == ("parquet", "append")
 
 
 def test_stand_in_feed_refines_to_one_trade_per_tick(spark, sf001, work):

@@ -130,8 +130,9 @@ def test_gold_keeps_existing_rows_and_drops_key(spark, work):
     silver = _staged_gold(spark, work, rows=12)
     target = parquet_target(f"{work}/gold")
     existing = refine(_records(spark, 3, start=100)).select(*TRADE.fieldNames())
-    append_table(existing, target)
+    existing.write.parquet(target.location)
     start_gold(spark, silver, target, f"{work}/ck", trigger=AVAILABLE_NOW).awaitTermination()
+    assert spark.read.parquet(target.location).columns == list(TRADE.fieldNames())
     got = read_table(spark, target, TRADE)
     assert got.columns == list(TRADE.fieldNames())
     assert _multiset_equal(got, existing.unionByName(read_layer(spark, silver, TRADE)))
@@ -276,3 +277,22 @@ def test_partitioned_bronze(spark, work):
     import os
     assert any(n.startswith("topic=") for n in os.listdir(paths.bronze))
     assert read_layer(spark, paths.bronze, ENVELOPE).count() == 6
+
+
+def test_latest_keeps_repeated_and_late_deliveries(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic")
+    _records(spark, 10).write.parquet(topic.path)
+    _bronze(spark, topic, paths, offsets="latest")
+    for start, n in ((5, 1), (9, 3)):  # offsets 5 and 9 come again
+        _records(spark, n, start=start).write.parquet(topic.path, mode="append")
+    _bronze(spark, topic, paths, offsets="latest")
+    got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
+    assert got == [5, 9, 10, 11]
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic", {"maxFilesPerTrigger": "1"})
+    _records(spark, 12).repartition(3).write.parquet(topic.path)
+    queries = run_layers(spark, topic, paths, parquet_target(f"{work}/gold/table"),
+                         starting_offsets="earliest", trigger=AVAILABLE_NOW, maxFilesPerTrigger="1")
+    assert all(len([p for p in q.recentProgress if p.numInputRows]) >= 3 for q in queries)

@@ -35,6 +35,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; fails if that is not possible."""
+    p, fs = _path(spark, source)
+    if not fs.rename(p, _path(spark, target)[0]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def any_visible(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` has an entry not hidden by a leading ``_`` or ``.``.
 
