@@ -72,13 +72,15 @@ def trade_time(v):
 
 
 def native_trade_time(v):
-    """The parser's own reading: JSON integers are epoch seconds, ISO strings instants."""
+    """JSON integers are epoch seconds, ISO strings instants, and dates their midnight."""
     if isinstance(v, int) and not isinstance(v, bool):
         t = _epoch(Decimal(v))
         if t is None:
             raise Open("integer trade time beyond the supported years")
         return t
     if isinstance(v, str):
+        if re.fullmatch(r"[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?", v):
+            return _iso(v + "0000-01-01"[len(v):] + "T00:00:00Z")
         return _iso(v)
     return None
 
@@ -119,8 +121,10 @@ def refine_record(key: bytes | None, value: bytes | None, native: bool = False)
                 fields[name] = "true" if v else "false"
             elif isinstance(v, int):
                 fields[name] = str(v)
+            elif isinstance(v, (dict, list)):
+                fields[name] = None
             else:
-                raise Open(f"{name} holds a non-integer, non-string value")
+                raise Open(f"{name} holds a fractional number")
         reading = native_trade_time if native else trade_time
         fields["timestamp"] = reading(obj.get("timestamp"))
     return (k, *fields.values())

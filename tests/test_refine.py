@@ -41,6 +41,18 @@ CASES = [
     (None, {}),
     ('\n\n{"id": 5}\n\n', {"id": 5}),
     ('{"broker": null, "exchange": "B3"}', {"exchange": "B3"}),
+    ('{"id": 1} junk', {}),
+    ('{"id": 1}{"id": 2}', {}),
+    ('{"id": 1},{"id": 2}', {}),
+    ('{"id": 1}]', {}),
+    ('{"id": 1}}', {}),
+    ("{'id': 1}", {}),
+    ("null", {}),
+    ('{"id": 1, "symbol": {"a": 1}}', {"id": 1}),
+    ('{"id": 1, "symbol": ["a"], "broker": "[a"}', {"id": 1, "broker": "[a"}),
+    ('{"id": 1, "broker": "{\\"a\\": 1}"}', {"id": 1, "broker": '{"a": 1}'}),
+    ('{"id": 1, "price": "Infinity", "quantity": "NaN"}', {"id": 1}),
+    ('{"price": Infinity}', {"price": math.inf}),
 ]
 
 

@@ -17,7 +17,27 @@ TIME_CASES = [
     ('"2026-05-14T11:23:07Z"', "2026-05-14 11:23:07", "2026-05-14 11:23:07"),
     ('"2026-05-14T11:23:07.25+05:30"', "2026-05-14 05:53:07.25", "2026-05-14 05:53:07.25"),
     ('"2026-05-14T11:23"', "2026-05-14 11:23:00", "2026-05-14 11:23:00"),
-    ('"2026-05-14 11:23+01:00"', None, "2026-05-14 10:23:00"),
+    ('"2026-05-14 11:23+01:00"', "2026-05-14 10:23:00", "2026-05-14 10:23:00"),
+    ('"2026-05-14"', "2026-05-14 00:00:00", None),
+    ('"2026-05"', "2026-05-01 00:00:00", None),
+    ('"2026"', "2026-01-01 00:00:00", "1970-01-01 00:33:46"),
+    ('"10:15:00"', None, None),
+    ('"2026-05-14 11:23:07 Europe/Paris"', None, None),
+    ('"2026-5-4 1:2:3"', None, None),
+    ('"2026-02-30 10:00:00"', None, None),
+    ('"1778757787,5"', None, None),
+    ('"1.7787577875e9"', None, "2026-05-14 11:23:07.5"),
+    ("1.7787577875e9", None, "2026-05-14 11:23:07.5"),
+    ("true", None, None),
+    ("NaN", None, None),
+    ('{"a": 1}', None, None),
+    ("[1778757787]", None, None),
+    # Numbers that are very long when written out; none may take long to read.
+    ("1e20000000", None, None),
+    ('"1e20000000"', None, None),
+    ("1e-20000000", None, "1970-01-01 00:00:00"),
+    ('"1e-20000000"', None, "1970-01-01 00:00:00"),
+    ('"%s"' % ("9" * 200_000), None, None),
     ('"1778757787"', None, "2026-05-14 11:23:07"),
     ('"1778757787.5"', None, "2026-05-14 11:23:07.5"),
     ('"nope"', None, None),

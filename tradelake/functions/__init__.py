@@ -7,10 +7,11 @@ from tradelake.functions.time import (
     EPOCH_SECONDS_MAX,
     EPOCH_SECONDS_MIN,
     epoch_micros_to_seconds,
-    epoch_or_text_time,
     epoch_seconds_time,
     iso_date_time_text,
+    native_trade_time,
     trade_time,
+    variant_seconds,
 )
 
 __all__ = [
@@ -19,11 +20,12 @@ __all__ = [
     "EPOCH_SECONDS_MIN",
     "UNICODE_WHITE_SPACE",
     "epoch_micros_to_seconds",
-    "epoch_or_text_time",
     "epoch_seconds_time",
     "iso_date_time_text",
+    "native_trade_time",
     "quote_name",
     "strip_white_space",
     "trade_time",
+    "variant_seconds",
     "trim_spaces",
 ]

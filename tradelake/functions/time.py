@@ -2,8 +2,8 @@
 
 Producers write the trade time in several forms: float epoch seconds with
 microseconds, integer epoch seconds, epoch seconds as quoted text, and
-date-time text with or without a zone. ``epoch_or_text_time`` turns the
-JSON text of the field into a timestamp:
+date-time text with or without a zone. The JSON field is read as a variant,
+which keeps its type and its exact decimals. ``trade_time`` accepts every form:
 
 * a number or numeric text is epoch seconds, rounded half-up to the
   microsecond through an exact decimal, and NULL outside years 1 to 9999;
@@ -11,8 +11,11 @@ JSON text of the field into a timestamp:
   zone) is that instant, read as UTC when it has no zone;
 * anything else is NULL.
 
-The range check matters in a stream: converting an epoch beyond year 9999
-raises an overflow error, which would stop the query.
+``native_trade_time`` accepts JSON integers and ISO text, but no fractional or
+quoted epoch seconds.
+
+The range checks matter in a stream: converting an epoch beyond the range of
+timestamps raises an overflow error, which would stop the query.
 """
 
 from __future__ import annotations
@@ -30,15 +33,27 @@ EPOCH_SECONDS_MAX = 253402300800
 # optional fraction of a second and an optional zone (Z, +hh, +hhmm, +hh:mm).
 ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 ISO_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
+#: A year, a month or a day: midnight at its start under the native reading.
+ISO_DATE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z"
+
+#: A number in plain or scientific notation, white space around it allowed.
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+#: Numeric text that is cheap to read as an exact decimal. A decimal is written out
+#: in full first, so a long exponent would take minutes.
+SHORT_NUMBER = r"^[^eE]{1,60}([eE][+-]?[0-9]{1,2}\s*)?\z"
+
 #: Exact epoch seconds: enough integer digits for any epoch, six for the
-#: microseconds. The JSON parser reads a number into it without passing
-#: through a double, rounding half-up at the sixth decimal.
+#: microseconds, rounded half-up.
 EPOCH_DECIMAL = T.DecimalType(38, 6)
 
+#: Integer epoch seconds that a timestamp can hold lie within plus and minus this.
+TIMESTAMP_SECONDS_MAX = 9_000_000_000_000
+
 
 def iso_date_time_text(text: Column) -> Column:
     """ISO-8601 date-time text as a timestamp; UTC when no zone is given.
@@ -58,24 +73,50 @@ def epoch_seconds_time(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def epoch_or_text_time(text: Column) -> Column:
-    """The trade time held in ``text`` (the field's text) as a timestamp."""
-    # Plain or scientific decimal notation; anything else casts to NULL.
-    seconds = text.try_cast(EPOCH_DECIMAL)
+def numeric_text_seconds(text: Column) -> Column:
+    """Numeric text as decimal epoch seconds; NULL for any other text.
+
+    Very long numbers go through a double, which reads them at once.
+    """
+    exact = F.when(text.rlike(SHORT_NUMBER), text.try_cast(EPOCH_DECIMAL)).otherwise(
+        text.try_cast("double").try_cast(EPOCH_DECIMAL)
+    )
+    return F.when(text.rlike(NUMERIC_TEXT), exact)
+
+
+def variant_seconds(value: Column, kind: Column, text: Column) -> Column:
+    """A JSON field as decimal epoch seconds; NULL if it is no number or numeric text.
+
+    ``value`` is the field as a variant, ``kind`` the name of its type as
+    ``schema_of_variant`` gives it, and ``text`` its text, NULL unless it is a string.
+    """
+    number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
+    return F.when(number, F.try_variant_get(value, "$", "decimal(38,6)")).otherwise(
+        numeric_text_seconds(text)
+    )
+
+
+def trade_time(seconds: Column, text: Column) -> Column:
+    """The trade time in any of the forms, from ``variant_seconds`` and the field's text."""
     return F.when(seconds.isNotNull(), epoch_seconds_time(seconds)).otherwise(
         iso_date_time_text(text)
     )
 
 
-def trade_time(seconds: Column, text: Column) -> Column:
-    """The trade time from the field read as exact seconds, else from its text.
+def native_trade_time(value: Column, kind: Column, text: Column) -> Column:
+    """The trade time where the field is a JSON integer or ISO text, else NULL.
 
-    ``seconds`` is the field parsed as ``EPOCH_DECIMAL`` (NULL unless it was
-    a number or numeric text); ``text`` is the field's text, which is only
-    needed, and best only computed, where ``seconds`` is NULL.
+    Takes what ``variant_seconds`` takes. Text with only a year, month or day is
+    midnight UTC at its start.
     """
-    return F.when(seconds.isNotNull(), epoch_seconds_time(seconds)).otherwise(
-        epoch_or_text_time(text)
+    seconds = F.try_variant_get(value, "$", "bigint")
+    first_day = F.substring(F.lit("0000-01-01"), F.length(text) + 1, F.lit(10))
+    midnight = F.concat(text, first_day, F.lit("T00:00:00Z")).try_cast("timestamp")
+    in_range = (kind == "BIGINT") & (F.abs(seconds) <= TIMESTAMP_SECONDS_MAX)
+    return (
+        F.when(in_range, F.timestamp_seconds(seconds))
+        .when(text.rlike(ISO_DATE), midnight)
+        .otherwise(iso_date_time_text(text))
     )
 
 
