@@ -18,7 +18,10 @@ def test_refine_plan(spark, sf001):
 
 def test_native_refine_parses_once(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/trade_envelopes.parquet")
-    assert _plan(refine(raw, time_mode="native")).count("from_json(") == 1
+    plan = _plan(refine(raw, time_mode="native"))
+    # The other parse is conditional: only payloads with a doubtful value take it.
+    assert plan.count("from_json(") - plan.count("THEN from_json(") == 1
+    assert plan.count("THEN from_json(") == 1
 
 
 def test_silver_stream_plan_is_narrow(spark, sf001, tmp_path):

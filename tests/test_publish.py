@@ -4,7 +4,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tradelake.schemas import ENVELOPE
-from tradelake.sinks.publish import kafka_sink_options, publish
+from tradelake.sinks.publish import (
+    _record_topic,
+    file_topic_partitions,
+    kafka_sink_options,
+    publish,
+)
 from tradelake.sinks.tables import bigquery_target, jdbc_target, parquet_target, write_spec
 from tradelake.sources.topic import FileTopic, KafkaTopic, kafka_source_options
 
@@ -165,3 +170,11 @@ def test_returned_next_offsets_continue_the_topic(spark, work):
     per = rec.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
                                        F.max("offset").alias("hi"))
     assert per.filter("n != d or hi != n - 1").count() == 0
+
+
+def test_a_stop_before_the_first_record_keeps_the_partition_count(spark, tmp_path):
+    topic = FileTopic(str(tmp_path / "topic"))
+    _record_topic(spark, topic, "trades", 9)
+    publish(spark.createDataFrame([("V", 1)], "symbol string, id int"), topic, partitions=4)
+    assert file_topic_partitions(spark, topic, 4) == 9
+    assert spark.read.parquet(topic.path).count() == 1

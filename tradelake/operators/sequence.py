@@ -17,7 +17,7 @@ order does not matter, and the tagged rows are materialised once):
 3. count each group's rows per task: at most ``tasks + groups`` small rows,
    since each task holds a contiguous key range;
 4. a running sum over those counts gives each (task, group) block its first
-   number; a broadcast join of the blocks adds it to every row.
+   number; a join with the blocks adds it to every row.
 """
 
 from __future__ import annotations
@@ -71,11 +71,11 @@ def number_within(
     blocks = blocks.select(
         _PID, group, _FIRST, (F.sum(_N).over(running) - F.col(_N)).alias(_BASE)
     )
-    # Bounded by tasks + groups rows (see the module docstring), so safe to
-    # broadcast. The group is matched null-safely, so a NULL group is numbered too.
+    # Spark broadcasts the blocks if they are small. The group is matched null-safely,
+    # so a NULL group is numbered too.
     blocks = blocks.withColumnRenamed(_PID, "__bpid").withColumnRenamed(group, "__bgroup")
     on = (F.col(_PID) == F.col("__bpid")) & F.col(group).eqNullSafe(F.col("__bgroup"))
-    numbered = tagged.join(F.broadcast(blocks), on, "inner").drop("__bpid", "__bgroup")
+    numbered = tagged.join(blocks, on, "inner").drop("__bpid", "__bgroup")
     value = F.col(_BASE) + F.col(_RID) - F.col(_FIRST)
     if start is not None:
         value = value + start

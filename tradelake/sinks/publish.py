@@ -166,8 +166,9 @@ def publish(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(topic.path)
+    # The description comes first: a stop between the two must not change where keys go.
     _record_topic(spark, topic, topic_name, partitions)
+    out.write.mode("append").parquet(topic.path)
     if not report_next_offsets:
         return None
     # The numbered rows are materialised, so this reads a checkpoint, not the input.
