@@ -25,6 +25,9 @@ from tradelake.llm.token_ids import encoder
 #: Texts encoded, or documents returned, at a time.
 _STEP = 128
 
+#: Stands for a missing document id in the files; it sorts first, as nulls do.
+NO_ID = -(2**63)
+
 
 def mounted(folder: str) -> str:
     """The file-system path of ``folder``, which every executor must mount."""
@@ -42,7 +45,7 @@ def write_token_files(
     ``end_id`` follows each document, so a null or empty text has that one id.
     Ids take 16 bits, or 32 if ``wide``. Documents are range-partitioned by id and
     each task writes one part; documents with the same id stay in one part, next to
-    each other. Only the index, one entry for each part, passes through the driver.
+    each other, and those without an id come first. Only the index, one entry for each part, passes through the driver.
     A task that runs again writes new files, and the index lists those of the run
     that succeeded. An empty table gives an index without parts.
     """
@@ -56,7 +59,7 @@ def write_token_files(
         os.makedirs(target, exist_ok=True)
         with open(f"{target}/{name}.ids", "wb") as out:
             for batch in batches:
-                docs.append(batch.column(0).to_numpy())
+                docs.append(batch.column(0).fill_null(NO_ID).to_numpy())
                 for at in range(0, len(batch), _STEP):
                     for ids in encode(batch.column(1).slice(at, _STEP).to_pylist()):
                         found = np.frombuffer(ids, "<u4").astype(kind)
@@ -108,7 +111,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 cuts = offsets[at : at + _STEP + 1]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(docs[at : at + _STEP]),
+                        pa.array(docs[at : at + _STEP], mask=docs[at : at + _STEP] == NO_ID),
                         pa.array(cuts[:-1] + part["base"]),
                         pa.array(np.diff(cuts)),
                         pa.array(
