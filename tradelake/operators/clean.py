@@ -105,12 +105,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     of another type is cast to the declared one.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
+    # Spark looks names up without regard to case, so columns are numbered first.
+    place = {name: f"c{i}" for i, name in enumerate(df.columns)}
+    df = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
     out = []
     for f in schema.fields:
         if f.name not in present:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif present[f.name] == f.dataType:
-            out.append(_col(f.name))
+            out.append(F.col(place[f.name]).alias(f.name))
         else:
-            out.append(_col(f.name).cast(f.dataType).alias(f.name))
+            out.append(F.col(place[f.name]).cast(f.dataType).alias(f.name))
     return df.select(*out)

@@ -148,7 +148,7 @@ def decode_messages(
     # Envelope columns may share names with payload fields, so they travel under others.
     kept = [f"__keep_{i}" for i in range(len(keep))]
     carried = [F.col(quote_name(c)).alias(k) for c, k in zip(keep, kept, strict=True)]
-    text = F.col(quote_name(value_col)).cast("string")
+    text = F.make_valid_utf8(F.col(quote_name(value_col)).cast("string"))
     times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
     parsed = _with_time_parts(
         _parse_payloads(df, carried, text, schema), times, seconds=time_mode != "native"
@@ -228,7 +228,7 @@ def read_trade_times(
     """
     schema = T.StructType([T.StructField(time_field, T.TimestampType())])
     carried = [F.col(quote_name(c)) for c in keep]
-    text = F.col(quote_name(value_col)).cast("string")
+    text = F.make_valid_utf8(F.col(quote_name(value_col)).cast("string"))
     parsed = _parse_payloads(df, carried, text, schema)
     parsed = _with_time_parts(parsed, [time_field], seconds=True)
     return parsed.select(

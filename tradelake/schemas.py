@@ -49,19 +49,8 @@ TRADE_FIELDS = tuple(f.name for f in TRADE.fields)
 #: The silver layer: the message key followed by the trade.
 SILVER = T.StructType([T.StructField("key", T.StringType()), *TRADE.fields])
 
+#: The silver layer stored by the UTC date of each trade.
+SILVER_BY_DATE = T.StructType([*SILVER.fields, T.StructField("trade_date", T.DateType())])
+
 #: Lineage columns that identify a topic record.
 RECORD_ID = ("topic", "partition", "offset")
-
-
-def payload_schema(time_type: T.DataType) -> T.StructType:
-    """The trade schema with the trade-time field read as ``time_type``.
-
-    The default refine reads the time as text and converts it itself; the
-    native reading lets the JSON parser convert it to a timestamp.
-    """
-    return T.StructType(
-        [
-            T.StructField(f.name, time_type) if f.name == "timestamp" else f
-            for f in TRADE.fields
-        ]
-    )

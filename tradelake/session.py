@@ -30,36 +30,9 @@ def build_session(app: str = "tradelake", master: str | None = None, **conf: str
     return builder.getOrCreate()
 
 
-def load_table(
-    spark: SparkSession, root: str, name: str, *, min_partitions: int | None = None
-) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``.
-
-    With ``min_partitions``, a scan that yields fewer partitions (a single
-    large row group, say) is spread round-robin so that parsing runs on every
-    core. A scan over many files already has enough partitions and is left
-    alone, so no shuffle is added at scale.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread(df, min_partitions) if min_partitions else df
-
-
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Repartition round-robin only if ``df`` has fewer than ``min_partitions``.
-
-    Sessions that cannot report partition counts (remote sessions have no
-    RDD access) are left as they are.
-    """
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(min_partitions) if current < min_partitions else df
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The number of task slots the session can run at once."""
-    return spark.sparkContext.defaultParallelism
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
