@@ -67,6 +67,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic-path", help="a directory of Parquet topic records")
     p.add_argument("--starting-offsets", default="latest", choices=["latest", "earliest"])
     p.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
+    p.add_argument("--layer-option", action="append", default=[], metavar="KEY=VALUE",
+                   help="for layers: how silver and gold read, e.g. maxFilesPerTrigger=100")
     p.add_argument("--time-mode", default="epoch_or_text", choices=["epoch_or_text", "native"])
     p.add_argument("--trigger", default=DEFAULT_TRIGGER,
                    help="an interval such as '30 seconds', 'available_now' or 'once'")
@@ -108,11 +110,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "gold":
         gold_trigger = None if trigger == DEFAULT_TRIGGER else trigger
         start_gold(spark, paths.silver, _target(args), paths.gold_checkpoint,
-                   trigger=gold_trigger).awaitTermination()
+                   trigger=gold_trigger, **_options(args.source_option)).awaitTermination()
     elif args.command == "layers":
         queries = run_layers(spark, _topic(args), paths, _target(args),
                              starting_offsets=args.starting_offsets, time_mode=args.time_mode,
-                             trigger=trigger)
+                             trigger=trigger, **_options(args.layer_option))
         if trigger not in BOUNDED_TRIGGERS:
             try:
                 spark.streams.awaitAnyTermination()  # raises the first layer's failure
