@@ -3,8 +3,10 @@
 All texts are made up for the tests.
 """
 
+import hashlib
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,16 +35,19 @@ def words(seed, count):
     return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(count))
 
 
+LONG_TEXT = words(1, 60_000)
+ROWS = [
+    (None, words(2, 50), "en"), (None, None, None), (None, words(3, 50), None),
+    (1, words(4, 50), "en"), (1, words(4, 50), "en"), (1, words(5, 50), None),
+    (2, None, "en"), (3, "", None), (4, LONG_TEXT, "de"), (5, LONG_TEXT + " end", "de"),
+    (6, "x" * 300_000, "en"), (7, words(2, 50), "en"),
+]
+ROWS_BY_TEXT = [(i, t if t is None else hashlib.md5(t.encode()).hexdigest()) for i, t, _ in ROWS]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
-    long_text = words(1, 60_000)
-    rows = [
-        (None, words(2, 50), "en"), (None, None, None), (None, words(3, 50), None),
-        (1, words(4, 50), "en"), (1, words(4, 50), "en"), (1, words(5, 50), None),
-        (2, None, "en"), (3, "", None), (4, long_text, "de"), (5, long_text + " end", "de"),
-        (6, "x" * 300_000, "en"), (7, words(2, 50), "en"),
-    ]
-    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    df = spark.createDataFrame(ROWS, "doc_id long, text string, lang string")
     return df.select("*", *(F.lit("clash").alias(name) for name in CLASHING)).repartition(3).cache()
 
 
@@ -116,12 +121,12 @@ def test_pipeline_stages(spark, docs, work, rows):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         found = stage(spark, docs.limit(rows), work)
         assert found.columns == docs.columns, name
-        ids = {r["doc_id"] for r in found.select("doc_id").collect()}
+        left = Counter(tuple(r) for r in found.select("doc_id", F.md5("text")).collect())
         expected = {
-            "quality_rules": {None, 1, 4, 5, 7},
-            "near_duplicates": {None, 1, 2, 3, 4, 6, 7},
-            "benchmark_decontamination": {None, 2, 3, 4, 5, 6, 7},
-            "secret_scans": {None, *range(1, 8)},
+            "quality_rules": [0, 2, 3, 4, 5, 8, 9, 11],
+            "near_duplicates": [1, 2, 3, 5, 6, 7, 8, 10, 11],
+            "benchmark_decontamination": [0, 1, 2, 5, 6, 7, 8, 9, 10, 11],
+            "secret_scans": range(12),
         }[name]
-        assert ids == (expected if rows else set()), name
+        assert left == Counter(ROWS_BY_TEXT[i] for i in expected if rows), name
     corpus_pipeline.STAGES[-1][1](spark, docs.limit(rows), work).collect()
