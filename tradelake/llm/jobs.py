@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.chat import learned_text, read_turns
 from tradelake.llm.decontaminate import find_passages
+from tradelake.llm.exact_duplicates import duplicate_groups
 from tradelake.llm.expressions import text_length
 from tradelake.llm.language import held_out, learn_languages, predict_language
 from tradelake.llm.near_duplicates import near_duplicates
 from tradelake.llm.packing import pack_documents
+from tradelake.llm.periodic_runs import find_runs
 from tradelake.llm.quality import judge_quality
 from tradelake.llm.secrets import KINDS, describe_spans, find_secrets
 from tradelake.llm.token_counts import count_tokens
 from tradelake.llm.token_files import read_token_files, write_token_files
+from tradelake.llm.whitening import fit_whitening, whiten
 from tradelake.session import load_table, scratch_dir
 
 
@@ -112,3 +115,64 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Shingles and group of near duplicates of all documents."""
     return near_duplicates(load_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings without gaps, whitened: a row for each of the first 32 components.
+
+    Entries are counted in steps of 1/64. Vectors with a null, infinite or NaN entry are
+    left out.
+    """
+
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+    vectors = load_table(spark, root, "embeddings").filter(
+        F.col("embedding").isNotNull() & F.forall("embedding", finite)
+    ).select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 64) + F.lit(1_000_000).cast("long")
+    ).alias("vector"))
+    learned = fit_whitening(vectors)
+    about = spark.createDataFrame(
+        [(length, w.count, list(w.explained), w.identity_error) for length, w in learned.items()],
+        "length long, n long, explained array<double>, identity_error double",
+    )
+    return (
+        whiten(vectors, learned).join(F.broadcast(about), "length")  # a row for each length
+        .select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation",
+            "part.whitened", "part.explained", "identity_error",
+        )
+    )
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with the one that stays of those with an equal text."""
+    return duplicate_groups(load_table(spark, root, "documents"))
+
+
+def described_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text, its longest run, and digests of all runs and
+    of the text with them collapsed."""
+    lines = F.transform(F.col("runs"), lambda r: F.concat_ws(",", *(
+        r[name].cast("string") for name in ("start", "length", "period")
+    )))
+    longest = F.array_max(F.transform(
+        F.col("runs"), lambda r: F.struct(
+            r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")
+        )
+    ))
+    found = find_runs(documents).withColumn("longest", longest)
+    length, start, period = (F.col(f"longest.{name}") for name in ("length", "start", "period"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-start).alias("start"),
+        length.alias("length"),
+        (-period).alias("period"),
+        F.floor(1000 * length / -period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256)
+        .alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
