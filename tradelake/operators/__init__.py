@@ -1,4 +1,4 @@
-"""DataFrame operators: decoding, cleaning, refining, synthesis, numbering."""
+"""DataFrame operators: decoding, cleaning, refining, synthesis, numbering, repeats."""
 
 from tradelake.operators.clean import (
     conform,
@@ -9,6 +9,7 @@ from tradelake.operators.clean import (
 )
 from tradelake.operators.messages import decode_messages, encode_messages, read_trade_times
 from tradelake.operators.refine import refine
+from tradelake.operators.repeats import repeated_runs
 from tradelake.operators.sequence import number_within
 from tradelake.operators.synth import synthesize_trades
 
@@ -20,6 +21,7 @@ __all__ = [
     "number_within",
     "read_trade_times",
     "refine",
+    "repeated_runs",
     "round_columns",
     "strip_column_names",
     "synthesize_trades",

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.refine import refine
+from tradelake.operators.repeats import repeated_runs
 from tradelake.schemas import RECORD_ID, TRADE_FIELDS
-from tradelake.session import load_table
+from tradelake.session import checkpoint_root, load_table
+
+log = logging.getLogger(__name__)
 
 
 def price_bars(trades: DataFrame, seconds: int = 3600) -> DataFrame:
@@ -65,3 +70,15 @@ def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
 def reconciled_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Trades that the logged warehouse load lost or doubled, against the silver layer."""
     return reconcile(load_table(spark, root, "refined_trades"), load_table(spark, root, "warehouse_log"))
+
+
+def replayed_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks of consecutive warehouse rows that replayed loads appended again.
+
+    How many rows that doubled in all, each counted once, goes to the log.
+    """
+    checkpoint_root(spark)
+    blocks = repeated_runs(load_table(spark, root, "warehouse_log"), "append_no", TRADE_FIELDS)
+    blocks = blocks.checkpoint()
+    log.info("rows in blocks appended again: %s", blocks.agg(F.sum("fresh_rows")).first()[0] or 0)
+    return blocks.drop("fresh_rows")
