@@ -42,6 +42,8 @@ CASES = [
     ('\n\n{"id": 5}\n\n', {"id": 5}),
     ('{"broker": null, "exchange": "B3"}', {"exchange": "B3"}),
     ('{"id": 1} junk', {}),
+    ('{"id":1},null] junk', {}),
+    ('{"id":1},{"end":true}]', {}),
     ('{"id": 1}{"id": 2}', {}),
     ('{"id": 1},{"id": 2}', {}),
     ('{"id": 1}]', {}),

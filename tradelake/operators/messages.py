@@ -17,6 +17,7 @@ UTF-8 JSON object, with timestamps written as decimal epoch seconds.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,19 +39,25 @@ TIME_MODES = ("epoch_or_text", "native")
 
 _TEXT, _PARSED, _PAYLOAD, _AGAIN = "__text", "__parsed", "__payload", "__again"
 
+#: Field of the end mark; no sender can know it.
+_END = f"end_{uuid.uuid4().hex}"
+
 
 def _parse(text: Column, schema: T.StructType) -> Column:
-    """The JSON values in ``text`` and a null after them, as an array of ``schema``.
+    """The JSON values in ``text`` and an end mark after them, as an array of ``schema``.
 
     The parser ignores what follows a complete value, so the text is read inside an
-    array: anything after the object then breaks the array or changes its length.
+    array: anything after the object then breaks the array, or keeps the mark from being
+    its second element.
     """
-    inside = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(inside, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
+    inside = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(inside, T.ArrayType(marked), {"allowSingleQuotes": "false"})
 
 
 def _only_object(parsed: Column) -> Column:
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    ended = (F.size(parsed) == 2) & F.get(parsed, 1).getField(_END)
+    return F.when(ended, F.get(parsed, 0))
 
 
 def _is_doubtful(field: T.StructField, value: Column) -> Column | None:
