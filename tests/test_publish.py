@@ -101,6 +101,22 @@ def test_kafka_layout_keeps_a_key_on_one_task_in_order(spark):
     assert [r.t for r in v_rows] == sorted(r.t for r in v_rows)
 
 
+def test_records_without_a_key_are_spread_over_tasks(spark):
+    from tradelake.sinks.publish import _records, kafka_records
+
+    df = spark.range(2000).select(F.lit(None).cast("string").alias("symbol"), F.col("id").alias("t"))
+    laid = kafka_records(_records(df, "symbol", None, "t"), ordered=True)
+    assert laid.count() == 2000
+    assert laid._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    # Adaptive execution joins small partitions, so look at how rows are dealt.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 4 and max(sizes) < 700
+
+
 def test_file_topic_keeps_its_partition_count(spark, work):
     topic = FileTopic(f"{work}/topic")
     df = spark.createDataFrame([(s, float(i)) for i, s in enumerate("ABCDEFGHIJKL")],

@@ -52,10 +52,12 @@ def kafka_records(records: DataFrame, *, ordered: bool) -> DataFrame:
     """Records laid out for Spark's Kafka sink.
 
     Ordered: hash-partitioned by key and sorted by key and order within each
-    task, so each key is sent by one task, in order.
+    task, so each key is sent by one task, in order. Records without a key have no
+    order to keep; they are spread over all tasks.
     """
     if ordered:
-        records = records.repartition(F.col("key")).sortWithinPartitions("key", _ORDER)
+        spread = F.when(F.col("key").isNull(), F.xxhash64("value", _ORDER))
+        records = records.repartition(F.col("key"), spread).sortWithinPartitions("key", _ORDER)
     return records.select("key", "value")
 
 
