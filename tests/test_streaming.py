@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from tests.helpers import envelopes
-from tradelake import refine
+from tradelake import fs, refine
+from tradelake.plans.batch import compact_layer
 from tradelake.schemas import ENVELOPE, SILVER, TRADE
 from tradelake.sinks.layers import AVAILABLE_NOW, CheckpointMismatch
-from tradelake.sinks.tables import append_table, parquet_target, read_table
+from tradelake.sinks.tables import append_table, catalog_target, parquet_target, read_table
 from tradelake.sources.layers import read_layer
 from tradelake.sources.topic import FileTopic
+from tradelake.streaming.bars import current_bars, start_bars
 from tradelake.streaming.layers import (
     LayerPaths,
     gold_batch_writer,
@@ -87,6 +89,23 @@ def test_latest_skips_what_the_topic_held_at_first_start(spark, work):
     assert got == list(range(5, 12))
 
 
+def test_latest_takes_a_new_file_with_an_old_name(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic", {"recursiveFileLookup": "true"})
+
+    def deliver(day, records):
+        records.coalesce(1).write.parquet(f"{work}/staged-{day}")
+        part = next(n for n in fs.list_names(spark, f"{work}/staged-{day}") if n.startswith("part-"))
+        fs.mkdirs(spark, f"{topic.path}/{day}")
+        fs.move_all(spark, f"{work}/staged-{day}", f"{topic.path}/{day}", {part: "data.parquet"})
+
+    deliver("day 1", _records(spark, 5))
+    _bronze(spark, topic, paths, offsets="latest")
+    deliver("day 2", _records(spark, 7, start=5))
+    _bronze(spark, topic, paths, offsets="latest")
+    got = sorted(r.offset for r in read_layer(spark, paths.bronze, ENVELOPE).collect())
+    assert got == list(range(5, 12))
+
+
 def _staged_gold(spark, work, rows=40):
     silver = f"{work}/silver"
     refine(_records(spark, rows)).select(*SILVER.fieldNames()).repartition(4).write.parquet(silver)
@@ -211,8 +230,6 @@ def test_latest_applies_only_at_the_first_start(spark, work):
 
 
 def test_catalog_table_target(spark, work):
-    from tradelake.sinks.tables import catalog_target
-
     target = catalog_target("gold_trades_test")
     spark.sql("DROP TABLE IF EXISTS gold_trades_test")
     first = refine(_records(spark, 3)).select(*TRADE.fieldNames())
@@ -223,6 +240,45 @@ def test_catalog_table_target(spark, work):
     spark.sql("DROP TABLE gold_trades_test")
 
 
+def test_catalog_table_takes_a_replayed_batch_once(spark, work):
+    silver, name = _staged_gold(spark, work), "gold_replayed_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    held = refine(_records(spark, 3, start=100)).select(*reversed(TRADE.fieldNames()))
+    held.write.option("path", f"{work}/table").saveAsTable(name)  # columns in another order
+    target = catalog_target(name)
+
+    def load(checkpoint, **more):
+        start_gold(spark, silver, target, checkpoint, trigger=AVAILABLE_NOW,
+                   maxFilesPerTrigger="1", **more).awaitTermination()
+
+    failing = _fail_after(gold_batch_writer(target, f"{work}/ck-1"), 1)
+    with pytest.raises(StreamingQueryException):
+        load(f"{work}/ck-1", handler=failing)
+    load(f"{work}/ck-1")
+    trades = read_layer(spark, silver, TRADE)
+    once = trades.unionByName(held)
+    assert spark.table(name).columns == held.columns
+    assert _multiset_equal(read_table(spark, target, TRADE), once)
+    with pytest.raises(CheckpointMismatch):
+        load(f"{work}/ck-2")
+    load(f"{work}/ck-2", allow_new_load=True)  # its batch ids start at 0 again
+    assert _multiset_equal(read_table(spark, target, TRADE), once.unionByName(trades))
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_replay_safe_tables_are_new_or_plain_parquet(spark, work):
+    spark.sql("DROP TABLE IF EXISTS gold_new_test")
+    batch = refine(_records(spark, 3)).select(*TRADE.fieldNames())
+    for _ in range(2):
+        append_table(batch, catalog_target("gold_new_test"), batch_id=0, load_id="a")
+    assert spark.table("gold_new_test").count() == 3
+    spark.sql("DROP TABLE gold_new_test")
+    batch.write.partitionBy("currency").option("path", f"{work}/t").saveAsTable("gold_parts_test")
+    with pytest.raises(ValueError, match="plain Parquet"):
+        append_table(batch, catalog_target("gold_parts_test"), batch_id=0, load_id="a")
+    spark.sql("DROP TABLE gold_parts_test")
+
+
 def test_new_gold_checkpoint_over_a_streamed_target_is_refused(spark, work):
     silver = _staged_gold(spark, work, rows=8)
     target = parquet_target(f"{work}/gold")
@@ -296,3 +352,47 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, work):
     queries = run_layers(spark, topic, paths, parquet_target(f"{work}/gold/table"),
                          starting_offsets="earliest", trigger=AVAILABLE_NOW, maxFilesPerTrigger="1")
     assert all(len([p for p in q.recentProgress if p.numInputRows]) >= 3 for q in queries)
+
+
+def test_compaction_reads_committed_files_only(spark, work):
+    paths, topic = LayerPaths(work), FileTopic(f"{work}/topic", {"maxFilesPerTrigger": "1"})
+    _records(spark, 400).repartition(12).write.parquet(topic.path)
+    _bronze(spark, topic, paths)
+    layer = read_layer(spark, paths.bronze, ENVELOPE)
+    held, files = sorted(fs.list_names(spark, paths.bronze)), len(layer.inputFiles())
+    _records(spark, 9).write.parquet(paths.bronze, mode="append")  # stray, not in the log
+    size = sum(r[0] for r in layer.select("_metadata.file_path", "_metadata.file_size").distinct()
+               .select("file_size").collect())
+    for target, most in ((size, 2), (size // 3, 5)):
+        out = compact_layer(spark, paths.bronze, f"{work}/compact-{target}", ENVELOPE, file_bytes=target)
+        packed = spark.read.parquet(out)
+        assert _multiset_equal(packed, layer) and packed.columns == ENVELOPE.fieldNames()
+        assert len(packed.inputFiles()) <= most < files
+    assert len(packed.inputFiles()) > 1
+    again = compact_layer(spark, out, f"{work}/again", ENVELOPE)
+    assert _multiset_equal(spark.read.parquet(again), layer)
+    assert set(held) <= set(fs.list_names(spark, paths.bronze))
+    with pytest.raises(FileExistsError):
+        compact_layer(spark, paths.bronze, out, ENVELOPE)
+
+
+def test_bars_follow_late_and_repeated_trades(spark, work):
+    target = parquet_target(f"{work}/bars")
+
+    def record(offset, second, price):
+        text = '{"symbol":"A","currency":"EUR","quantity":2,"price":%s,"timestamp":%d}' % (price, second)
+        return envelopes(spark, [text]).withColumn("offset", F.lit(offset).cast("long"))
+
+    def run(*records):
+        for r in records:
+            r.write.parquet(f"{work}/bronze", mode="append")
+        start_bars(spark, f"{work}/bronze", target, f"{work}/ck", seconds=60,
+                   trigger=AVAILABLE_NOW).awaitTermination()
+        bars = current_bars(spark, target).selectExpr("unix_seconds(bar_start)", "* except (bar_start)")
+        return sorted(tuple(r)[:1] + tuple(r)[3:] for r in bars.collect())
+
+    assert run(record(1, 130, 5.0), record(2, 190, 7.0)) == [
+        (120, 5.0, 5.0, 5.0, 5.0, 2.0, 1), (180, 7.0, 7.0, 7.0, 7.0, 2.0, 1)]
+    late = run(record(3, 125, 9.0), record(1, 130, 5.0))  # an old trade, and a message again
+    assert late == [(120, 9.0, 9.0, 5.0, 5.0, 4.0, 2), (180, 7.0, 7.0, 7.0, 7.0, 2.0, 1)]
+    assert run() == late

@@ -7,6 +7,8 @@
         --parquet-target s3a://lake/trades/gold/table --trigger available_now
     python -m tradelake rebuild-silver --root s3a://lake/trades --out s3a://lake/trades/silver-v2
     python -m tradelake backfill-gold --root s3a://lake/trades --parquet-target s3a://lake/gold
+    python -m tradelake compact-silver --root s3a://lake/trades --out s3a://lake/trades/silver-c
+    python -m tradelake bars   --root s3a://lake/trades --parquet-target s3a://lake/trades/bars
     python -m tradelake feed --root s3a://lake/feed --kafka-servers b1:9092 --topic trades.raw \\
         --domains s3a://lake/ref/domain_values.parquet --rows-per-second 5000 --seed 7
 
@@ -24,7 +26,13 @@ from collections.abc import Sequence
 
 from tradelake.session import build_session
 from tradelake.sinks.layers import BOUNDED_TRIGGERS, DEFAULT_TRIGGER
-from tradelake.sinks.tables import Target, bigquery_target, jdbc_target, parquet_target
+from tradelake.sinks.tables import (
+    Target,
+    bigquery_target,
+    catalog_target,
+    jdbc_target,
+    parquet_target,
+)
 from tradelake.sources.topic import FileTopic, KafkaTopic
 
 
@@ -54,13 +62,15 @@ def _target(args) -> Target:
         return jdbc_target(args.jdbc_url, args.jdbc_table, **extra)
     if args.parquet_target:
         return parquet_target(args.parquet_target, replay_safe=not args.plain_append)
-    raise SystemExit("give --bigquery-table, --jdbc-url with --jdbc-table, or --parquet-target")
+    if args.table:
+        return catalog_target(args.table, replay_safe=not args.plain_append)
+    raise SystemExit("give --bigquery-table, --jdbc-url with --jdbc-table, --table or --parquet-target")
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tradelake", description=__doc__.split("\n\n")[0])
     p.add_argument("command", choices=["bronze", "silver", "gold", "layers", "rebuild-silver",
-                                       "backfill-gold", "feed"])
+                                       "backfill-gold", "compact-silver", "bars", "feed"])
     p.add_argument("--root", required=True, help="folder holding the layers and checkpoints")
     p.add_argument("--kafka-servers")
     p.add_argument("--topic", default="trades")
@@ -77,9 +87,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--jdbc-table")
     p.add_argument("--parquet-target")
     p.add_argument("--plain-append", action="store_true",
-                   help="append Parquet batches without replay protection")
+                   help="append batches to files or tables without replay protection")
     p.add_argument("--target-option", action="append", default=[], metavar="KEY=VALUE")
-    p.add_argument("--out", help="new silver folder for rebuild-silver")
+    p.add_argument("--out", help="new folder for rebuild-silver and compact-silver")
+    p.add_argument("--table", help="a catalog table as the target")
     p.add_argument("--domains", help="Parquet value lists (list_name, position, value) for feed")
     p.add_argument("--rows-per-second", type=int, default=1000, help="tick rate for feed")
     p.add_argument("--seed", type=int, default=42, help="seed of the stand-in trades for feed")
@@ -87,7 +98,9 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    from tradelake.plans.batch import backfill_gold, rebuild_silver
+    from tradelake.plans.batch import backfill_gold, compact_layer, rebuild_silver
+    from tradelake.schemas import SILVER
+    from tradelake.streaming.bars import start_bars
     from tradelake.streaming.layers import (
         LayerPaths,
         run_layers,
@@ -125,6 +138,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not args.out:
             raise SystemExit("rebuild-silver needs --out, a new folder")
         rebuild_silver(spark, paths.bronze, args.out, time_mode=args.time_mode)
+    elif args.command == "compact-silver":
+        if not args.out:
+            raise SystemExit("compact-silver needs --out, a new folder")
+        compact_layer(spark, paths.silver, args.out, SILVER)
+    elif args.command == "bars":
+        start_bars(spark, paths.bronze, _target(args), f"{args.root.rstrip('/')}/bars/checkpoint",
+                   trigger=trigger, **_options(args.source_option)).awaitTermination()
     elif args.command == "backfill-gold":
         backfill_gold(spark, paths.bronze, _target(args), time_mode=args.time_mode)
     else:

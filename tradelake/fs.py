@@ -8,8 +8,13 @@ touched here; data always moves through Spark readers and writers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+#: Files renamed at once.
+_MOVES = 32
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,11 +40,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file; fails if that is not possible."""
-    p, fs = _path(spark, source)
-    if not fs.rename(p, _path(spark, target)[0]):
-        raise OSError(f"could not move {source} to {target}")
+def move_all(spark: SparkSession, source: str, target: str, names: dict[str, str]) -> None:
+    """Rename files of the folder ``source`` into ``target``, under the names given.
+
+    Many renames run at once, since an object store copies a file to rename it. All are
+    tried; the first that failed raises.
+    """
+
+    def move(name: str) -> None:
+        p, fs = _path(spark, f"{source}/{name}")
+        if not fs.rename(p, _path(spark, f"{target}/{names[name]}")[0]):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+    with ThreadPoolExecutor(_MOVES) as pool:
+        moves = [pool.submit(move, name) for name in names]
+    for done in moves:
+        done.result()
 
 
 def any_visible(spark: SparkSession, path: str) -> bool:

@@ -1,10 +1,10 @@
 """Batch jobs over the layers, and ready-made jobs over a folder of tables.
 
-``batch`` rebuilds silver and backfills gold from bronze; ``catalog`` holds
-one function per job taking (spark, folder of tables); ``job_sql`` holds SQL
+``batch`` rebuilds silver, backfills gold from bronze and compacts layers;
+``catalog`` holds one function per job taking (spark, folder of tables); ``job_sql`` holds SQL
 statements of the results of jobs that plain SQL can state.
 """
 
-from tradelake.plans.batch import backfill_gold, rebuild_silver, refine_bronze
+from tradelake.plans.batch import backfill_gold, compact_layer, rebuild_silver, refine_bronze
 
-__all__ = ["backfill_gold", "rebuild_silver", "refine_bronze"]
+__all__ = ["backfill_gold", "compact_layer", "rebuild_silver", "refine_bronze"]

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.refine import refine
 from tradelake.operators.repeats import repeated_runs
 from tradelake.schemas import RECORD_ID, TRADE_FIELDS
 from tradelake.session import checkpoint_root, load_table
@@ -20,7 +19,7 @@ def price_bars(trades: DataFrame, seconds: int = 3600) -> DataFrame:
 
     ``trades`` are refined rows with their topic, partition and offset; a message
     delivered again counts once. Bars are ``seconds`` long and start at multiples of
-    that since 1970 UTC, whatever the session's time zone. A trade without a symbol,
+    that since 1970 UTC, whatever the session's time zone. ``trades`` may be a stream. A trade without a symbol,
     currency, time or price is left out; a missing quantity adds nothing.
     """
     valid = F.col("price").isNotNull() & ~F.isnan("price")
@@ -62,11 +61,6 @@ def reconcile(silver: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
-def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly price bars of all trades in the topic records."""
-    return price_bars(refine(load_table(spark, root, "trade_envelopes"), keep=RECORD_ID))
-
-
 def reconciled_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Trades that the logged warehouse load lost or doubled, against the silver layer."""
     return reconcile(load_table(spark, root, "refined_trades"), load_table(spark, root, "warehouse_log"))

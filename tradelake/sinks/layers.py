@@ -101,15 +101,17 @@ def write_batches(
     *,
     trigger: str | None = None,
     query_name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every micro-batch and its id to ``handler(batch_df, batch_id)``.
 
     Batch ids start at 0 under a new checkpoint and rise by one per batch; a
     restart replays an uncommitted batch with the same id and the same rows.
     The handler runs on the driver, while the batch's rows stay on the
-    executors.
+    executors. ``output_mode`` is ``"update"`` for a stream of changing aggregates.
     """
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(handler)
+    writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return apply_trigger(writer, trigger).start()

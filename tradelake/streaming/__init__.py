@@ -1,5 +1,6 @@
 """Streaming layers: bronze, silver and gold queries chained through storage."""
 
+from tradelake.streaming.bars import current_bars, start_bars
 from tradelake.streaming.feed import start_feed, start_publish
 from tradelake.streaming.layers import (
     LayerPaths,
@@ -14,9 +15,11 @@ from tradelake.streaming.layers import (
 
 __all__ = [
     "LayerPaths",
+    "current_bars",
     "gold_batch_writer",
     "query_id",
     "run_layers",
+    "start_bars",
     "start_bronze",
     "start_feed",
     "start_gold",
