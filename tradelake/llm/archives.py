@@ -13,6 +13,8 @@ import hashlib
 import uuid
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +55,8 @@ def arc_records(path: str, content: bytes) -> Iterator[dict]:
             at = end + 1 if end >= 0 else len(content)
             continue
         version_block = line.startswith("filedesc://")
-        values = line.split(" ")
+        # An address may hold spaces; the other fields do not.
+        values = line.rsplit(" ", len(fields) - 1)
         size = int(values[-1])
         body = content[end + 1 : end + 1 + size]
         if end < 0 or size < 0 or len(body) < size:
@@ -114,6 +117,7 @@ def convert_arc(archives: DataFrame, folder: str, *, records_per_file: int = 200
     Archives are parsed twice, first for digests alone, so that no shuffle carries a
     payload to find the repeats. Which records revisit is written to the session's
     checkpoint folder, and Spark joins it by broadcast only if that is small.
+    Null or empty content has no records; an empty table gives an archive without any.
     """
     spark = archives.sparkSession
     about = read_arc(archives, content=False).filter(F.col("length") >= LEAST_SHARED)
@@ -168,17 +172,15 @@ def convert_arc(archives: DataFrame, folder: str, *, records_per_file: int = 200
     )
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and the block of each record of an uncompressed WARC file."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        start = end + 4
-        at = start + int(fields["Content-Length"])
-        yield fields, content[start:at]
-        at += len(RECORD_END)
+def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields and the block of each record of a WARC file, one at a time."""
+    while file.readline():  # the version
+        fields = {}
+        while line := file.readline().decode("utf-8", "replace").rstrip("\r\n"):
+            name, value = line.split(": ", 1)
+            fields[name] = value
+        yield fields, file.read(int(fields["Content-Length"]))
+        file.read(len(RECORD_END))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +194,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for data in batch.column(0):
                 rows = []
-                for fields, block in warc_records(gzip.decompress(data.as_py())):
+                for fields, block in warc_records(gzip.open(BytesIO(data.as_py()))):
                     head, gap, payload = block.partition(b"\r\n\r\n")
                     payload = payload if gap and head.startswith(b"HTTP/") else block
                     stored = fields["WARC-Type"] != "revisit"

@@ -2,7 +2,7 @@
 
 A word's best split is a path of pieces with the highest sum of scores. The best sum up
 to a character depends only on what stands before it, so words that begin alike share
-that work: they are inserted in a trie whose nodes hold it.
+that work: they form a trie, and each of its nodes is scored once.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from sentencepiece import SentencePieceProcessor
 #: What stands for the space before a word in the vocabulary's pieces.
 WORD_START = "▁"
 
-#: Words are kept in the trie up to this depth; deeper characters are scored anew.
-DEPTH = 24
+#: Characters by which the pieces that end at a place are looked up.
+_END = 4
 
-_STEP = 256
+#: About what a remembered word or ending takes, besides its characters.
+_ENTRY_BYTES = 250
+
+#: Characters of text whose words are inserted together, or one longer text.
+_STEP_CHARACTERS = 4_000_000
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -40,59 +44,81 @@ def piece_scores(path: str) -> dict[str, float]:
 
 
 class TokenCounter:
-    """Counts the tokens of words; remembers up to ``most_nodes`` trie nodes.
+    """Counts the tokens of words; remembers about ``most_bytes`` of words.
 
-    A node is [children, score, tokens]: the best score of the characters up to it and
-    the number of pieces that gives it. Of equal scores the fewest pieces win. A
-    character that no piece holds counts as its UTF-8 bytes.
+    New words are inserted in order, which walks their trie depth first. So of the trie
+    only the path to the last word is held: for each character the best score up to it
+    and minus the number of pieces that gives it. Of equal scores the fewest pieces win.
+    A character that no piece holds counts as its UTF-8 bytes.
     """
 
-    def __init__(self, scores: dict[str, float], most_nodes: int = 400_000):
+    def __init__(self, scores: dict[str, float], most_bytes: int = 150_000_000):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
         self.worst = min(scores.values(), default=0.0) - 10
-        self.most_nodes = most_nodes
+        self.most_bytes = most_bytes
+        #: For the last characters of pieces that are longer than those, their lengths.
+        self.longer: dict[str, set[int]] = {}
+        for piece in scores:
+            if len(piece) > _END:
+                self.longer.setdefault(piece[-_END:], set()).add(len(piece))
         self.forget()
 
     def forget(self) -> None:
-        self.root: dict = {}
-        self.nodes = 0
+        self.held = 0
         self.known: dict[str, int] = {}
-
-    def forward(self, word: str, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best score and minus its tokens for ``word[:end]``, from those before it."""
-        size = len(word[end - 1].encode("utf-8", "replace"))
-        score, tokens = best[end - 1]
-        found = (score + self.worst * size, tokens - size)
-        for start in range(max(0, end - self.longest), end):
-            piece = self.scores.get(word[start:end])
-            if piece is not None:
-                score, tokens = best[start]
-                found = max(found, (score + piece, tokens - 1))
+        self.endings: dict[str, tuple] = {}
+
+    def ending(self, end: str) -> tuple[list[tuple[int, float]], tuple[int, ...], float, int]:
+        """What may end with ``end``, the last characters up to some place in a word.
+
+        That is the pieces within it, the lengths of longer ones, and the score and size
+        of the last character by its bytes.
+        """
+        size = len(end[-1].encode("utf-8", "replace"))
+        short = [(k, self.scores[end[-k:]]) for k in range(1, len(end) + 1) if end[-k:] in self.scores]
+        found = short, tuple(self.longer.get(end, ())), self.worst * size, size
+        self.endings[end] = found
+        self.held += _ENTRY_BYTES
         return found
 
-    def insert(self, word: str) -> int:
-        """The tokens of ``word``; adds what is new of it to the trie."""
-        best, children = [(0.0, 0)], self.root
-        for end, character in enumerate(word, 1):
-            node = children.get(character)
-            if node is None:
-                node = ({}, self.forward(word, end, best))
-                if end <= DEPTH:
-                    children[character] = node
-                    self.nodes += 1
-            children = node[0]
-            best.append(node[1])
-        return -best[-1][1]
+    def insert(self, word: str, shared: int, best: list[tuple[float, int]]) -> None:
+        """Turn ``best`` from a word with the same first ``shared`` characters to ``word``."""
+        del best[shared + 1 :]
+        endings, scores = self.endings, self.scores
+        for end in range(shared + 1, len(word) + 1):
+            last = word[end - _END if end > _END else 0 : end]
+            short, longer, spelled, size = endings.get(last) or self.ending(last)
+            top, fewest = best[-1]
+            top, fewest = top + spelled, fewest - size
+            for length, more in short:
+                score, tokens = best[end - length]
+                score += more
+                if score > top or (score == top and tokens > fewest + 1):
+                    top, fewest = score, tokens - 1
+            for length in longer:
+                more = scores.get(word[end - length : end]) if length <= end else None
+                if more is not None:
+                    score, tokens = best[end - length]
+                    score += more
+                    if score > top or (score == top and tokens > fewest + 1):
+                        top, fewest = score, tokens - 1
+            best.append((top, fewest))
 
     def count(self, texts: list[str | None]) -> list[tuple[int, int]]:
         """(words, tokens) of each text."""
-        if self.nodes + len(self.known) > self.most_nodes:
+        if self.held > self.most_bytes:
             self.forget()
         cut = [(text or "").split() for text in texts]
-        known = self.known
-        for word in set().union(*cut).difference(known):
-            known[word] = self.insert(WORD_START + word)
+        known, before, best = self.known, "", [(0.0, 0)]
+        for new in sorted(set().union(*cut).difference(known)):
+            word, shared = WORD_START + new, 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            self.insert(word, shared, best)
+            known[new], before = -best[-1][1], word
+            self.held += _ENTRY_BYTES + 4 * len(new)
         return [(len(words), sum(map(known.__getitem__, words))) for words in cut]
 
 
@@ -111,10 +137,14 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
             _counters[vocabulary] = TokenCounter(piece_scores(vocabulary))
         counter = _counters[vocabulary]
         for batch in batches:
-            found = [
-                pair for at in range(0, len(batch), _STEP)
-                for pair in counter.count(batch.column(1).slice(at, _STEP).to_pylist())
-            ]
+            found, texts, size = [], [], 0
+            for text in batch.column(1):
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size > _STEP_CHARACTERS:
+                    found += counter.count(texts)
+                    texts, size = [], 0
+            found += counter.count(texts)
             words, tokens = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
