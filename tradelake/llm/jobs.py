@@ -92,7 +92,9 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """All documents written as flat token files, in doc_id order, and read back."""
     folder = scratch_dir(spark, "tokens")
     documents = load_table(spark, root, "documents")
-    write_token_files(documents, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    write_token_files(
+        documents, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0, special_ids=True
+    )
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -105,7 +107,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """``documents`` packed into sequences of 2048 tokens, with checksums for ids."""
-    packed = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    packed = pack_documents(
+        documents, tokenizer_file("word_bpe_49k.json"), end_id=1, special_ids=True
+    )
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

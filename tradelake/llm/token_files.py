@@ -38,21 +38,27 @@ def mounted(folder: str) -> str:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer: str, end_id: int, *, wide: bool = False
+    documents: DataFrame, folder: str, tokenizer: str, end_id: int, *,
+    wide: bool = False, special_ids: bool = False,
 ) -> None:
     """Write the ids of ``documents`` (doc_id, text) to ``folder`` in doc_id order.
 
     ``end_id`` follows each document, so a null or empty text has that one id.
-    Ids take 16 bits, or 32 if ``wide``. Documents are range-partitioned by id and
+    Ids take 16 bits, or 32 if ``wide``; one that does not fit is an error. With
+    ``special_ids``, a special token's string in a text gives that token's id. Documents are range-partitioned by id and
     each task writes one part; documents with the same id stay in one part, next to
-    each other, and those without an id come first. Only the index, one entry for each part, passes through the driver.
+    each other, and those without an id come first. Only the index, one entry for each
+    part, passes through the driver.
     A task that runs again writes new files, and the index lists those of the run
     that succeeded. An empty table gives an index without parts.
     """
     target, kind = mounted(folder), np.dtype("<u4" if wide else "<u2")
+    most = np.iinfo(kind).max
+    if end_id > most:
+        raise ValueError(f"the end id {end_id} does not fit in {kind}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, name = encoder(tokenizer).encode, uuid.uuid4().hex
+        encode, name = encoder(tokenizer, special_ids).encode, uuid.uuid4().hex
         end = np.array([end_id], kind).tobytes()
         docs: list[np.ndarray] = []
         sizes: list[int] = []
@@ -62,7 +68,10 @@ def write_token_files(
                 docs.append(batch.column(0).fill_null(NO_ID).to_numpy())
                 for at in range(0, len(batch), _STEP):
                     for ids in encode(batch.column(1).slice(at, _STEP).to_pylist()):
-                        found = np.frombuffer(ids, "<u4").astype(kind)
+                        found = np.frombuffer(ids, "<u4")
+                        if found.max(initial=0) > most:
+                            raise ValueError(f"ids of {tokenizer} do not fit in {kind}")
+                        found = found.astype(kind)
                         out.write(found.tobytes())
                         out.write(end)
                         sizes.append(len(found) + 1)
