@@ -2,10 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from tradelake.operators.clean import conform
-from tradelake.plans.reports import price_bars, reconcile
+from tradelake.plans.job_sql import job_sql
+from tradelake.plans.reports import price_bars, reconcile, warehouse_turnover
 from tradelake.schemas import ENVELOPE, SILVER_BY_DATE, TRADE
 from tradelake.sources.layers import read_layer
 from tradelake.streaming.layers import start_silver
@@ -46,6 +49,15 @@ def test_reconcile_finds_lost_and_doubled_trades(spark):
         (1, 2, 1), (2, 1, 2), (3, 1, 0), (4, 0, 1)]
 
 
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_turnover_matches_sql(spark, data_root, table_set):
+    root = f"{data_root}/{table_set}"
+    # Sums of doubles depend on the order of the rows.
+    found = warehouse_turnover(spark, root).withColumn("turnover", F.round("turnover", 3))
+    sql = f"SELECT * REPLACE (round(turnover, 3) AS turnover) FROM ({job_sql('warehouse_turnover')})"
+    assert_same(found, root, sql)
+
+
 def test_conform_tells_names_apart_by_case(spark):
     df = spark.createDataFrame([("a", "b", 1)], "Symbol string, symbol string, ID int")
     row = conform(df, TRADE).first()

@@ -108,6 +108,16 @@ def _parse_payloads(
     return parsed.withColumn(_PAYLOAD, fields).drop(_TEXT, _AGAIN)
 
 
+def payload_values(value: Column, schema: T.StructType = TRADE) -> Column:
+    """What the payload ``value`` (bytes) holds in each field of ``schema``, as variants.
+
+    NULL if it is not one JSON object. This is for looking into payloads; it reads them
+    by the same rules as ``decode_messages`` but refuses no type.
+    """
+    variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
+    return _only_object(_parse(F.make_valid_utf8(value.cast("string")), variants))
+
+
 def _with_time_parts(df: DataFrame, times: Sequence[str], *, seconds: bool) -> DataFrame:
     """Add what the readings of each time field refer to several times."""
     fields = {name: F.col(_PAYLOAD).getField(name) for name in times}

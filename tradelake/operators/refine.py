@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.functions.text import quote_name
 from tradelake.operators.clean import round_columns, strip_column_names, trim_strings
-from tradelake.operators.messages import decode_messages
+from tradelake.operators.messages import decode_messages, payload_values
 from tradelake.schemas import RECORD_ID, TRADE
 
 PRICE_SCALE = {"price": 2}
@@ -42,3 +44,28 @@ def refine(
     rounded = round_columns(decoded, {c: n for c, n in wanted.items() if c in decoded.columns})
     named = strip_column_names(rounded)
     return trim_strings(named, exclude=RECORD_ID)
+
+
+def refine_losses(
+    df: DataFrame, *, time_mode: str = "epoch_or_text", schema: T.StructType = TRADE
+) -> DataFrame:
+    """What ``refine`` turns into NULL: (topic, partition, offset, field, value) of each loss.
+
+    ``field`` is ``payload`` if the value is not one JSON object, else a field that the
+    object holds with something that does not fit. A field that is missing or null there
+    is no loss. ``value`` is the payload as sent. A message delivered again counts once.
+    Only lost rows are moved to find those.
+    """
+    refined = refine(df, time_mode=time_mode, keep=(*RECORD_ID, "value"), schema=schema)
+    held = refined.withColumn("__held", payload_values(F.col("value"), schema))
+
+    def lost(name: str) -> Column:
+        sent = F.schema_of_variant(F.col("__held").getField(name))
+        return F.when(F.col(quote_name(name)).isNull() & (sent != "VOID"), F.lit(name))
+
+    fields = F.array_compact(F.array(*(lost(name) for name in schema.fieldNames())))
+    every = F.when(F.col("__held").isNull(), F.array(F.lit("payload"))).otherwise(fields)
+    return (
+        held.select(*RECORD_ID, F.explode(every).alias("field"), "value")
+        .dropDuplicates([*RECORD_ID, "field"])
+    )

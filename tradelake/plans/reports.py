@@ -1,8 +1,9 @@
-"""Reports over the layers: price bars, and what a warehouse load lost or doubled."""
+"""Reports over the layers: price bars, turnover, and what a warehouse load lost or doubled."""
 
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,41 @@ def price_bars(trades: DataFrame, seconds: int = 3600) -> DataFrame:
     )
 
 
+def turnover(trades: DataFrame) -> DataFrame:
+    """Traded value and number of trades by day, broker and venue, with all subtotals.
+
+    Each currency is split in all eight ways; ``by_date``, ``by_broker`` and
+    ``by_exchange`` tell a subtotal from a group of missing values. Days are UTC. A trade
+    whose price or quantity is missing or NaN is left out. Trades are summed to the
+    finest groups first, so only those are repeated for the eight ways.
+    """
+    splits = {"by_date": "trade_date", "by_broker": "broker", "by_exchange": "exchange"}
+    names = list(splits.values())
+    valid = F.lit(True)
+    for name in ("price", "quantity"):
+        valid &= F.col(name).isNotNull() & ~F.isnan(name)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    finest = (
+        trades.filter(valid)
+        .groupBy("currency", day.alias("trade_date"), "broker", "exchange")
+        .agg(F.sum(F.col("price") * F.col("quantity")).alias("turnover"), F.count("*").alias("trades"))
+    )
+    ways = [["currency", *way] for n in range(len(names) + 1) for way in combinations(names, n)]
+    return (
+        finest.groupingSets(ways, "currency", *names)
+        .agg(
+            *((F.grouping(name) == 0).alias(flag) for flag, name in splits.items()),
+            F.sum("turnover").alias("turnover"), F.sum("trades").alias("trades"),
+        )
+        .select("currency", *splits, *names, "turnover", "trades")
+    )
+
+
+def warehouse_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover of the warehouse trades."""
+    return turnover(load_table(spark, root, "warehouse_trades"))
+
+
 def reconcile(silver: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Trades that ``silver`` and ``warehouse`` do not hold equally often.
 
